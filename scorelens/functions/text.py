@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # English stop words dropped from tag words.
 TAG_STOP_WORDS = ["a", "an", "and", "at", "by", "for", "in", "is", "it", "of", "on", "or",
@@ -25,7 +26,7 @@ def title_key(imdb_id: Column | str, prefix: str = "tt", width: int = 7) -> Colu
     return F.when(c.isNotNull(), F.format_string(f"{prefix}%0{width}d", c))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC form of each string (NULL stays NULL)."""
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
