@@ -299,3 +299,20 @@ SELECT directorID, id, year, Metascore,
        avg(Metascore) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_mean,
        Metascore - lag(Metascore) OVER w AS delta
 FROM pairs WINDOW w AS (PARTITION BY directorID ORDER BY year, id)"""
+
+
+def collaboration_components_from(duo_base_df: DataFrame) -> DataFrame:
+    """Connected circles of people linked by directing a top-billed actor."""
+    from scorelens.operators.graph import connected_components
+    nodes = (duo_base_df.select(F.col("directorID").alias("node"))
+             .unionByName(duo_base_df.select(F.col("actorID").alias("node"))))
+    edges = (duo_base_df.where(F.col("directorID").isNotNull() & F.col("actorID").isNotNull())
+             .select(F.col("directorID").alias("a"), F.col("actorID").alias("b")))
+    return connected_components(nodes, edges).select(F.col("node").alias("person_id"), "component", "size")
+
+
+def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's circle of collaboration (smallest id in it) and the circle's size."""
+    from scorelens.session import shared_dir
+    shared_dir(spark)
+    return collaboration_components_from(_duo_base(spark, data_dir))
