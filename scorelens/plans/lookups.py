@@ -37,7 +37,7 @@ def response_cache(spark: SparkSession, data_dir: str, appended: str | None = No
     if appended is None:
         return base
     try:
-        extra = spark.read.schema(RESPONSE_SCHEMA).parquet(appended)
+        extra = spark.read.schema(RESPONSE_SCHEMA).parquet(appended).select("title_key", "body", "fetched_at")
     except Exception:  # nothing appended yet
         return base
     return base.unionByName(extra)
@@ -103,7 +103,7 @@ def fetch_title_scores_into(spark: SparkSession, data_dir: str, cache_dir: str,
     plan = fetch_plan(catalogue_keys(catalogue(spark, data_dir)), response_cache(spark, data_dir, cache_dir))
     batch = f"{cache_dir}/batch={uuid.uuid4().hex[:12]}"
     fetch_responses(plan, fetch, partitions).write.parquet(batch)
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(batch)
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(batch).select("title_key", "body", "fetched_at")
 
 
 def fetch_title_scores(spark: SparkSession, data_dir: str, base_url: str | None = None) -> DataFrame:
