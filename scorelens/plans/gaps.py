@@ -165,6 +165,31 @@ def country_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("Metascore").alias("Metascore"), F.count_if(polar).alias("polarizing"))
 
 
+def critics_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films the critics rate at least 30 points above the audience, widest gap first.
+
+    The polarizing test is one-sided on purpose; this is its mirror image, so
+    both kinds of disagreement can be read side by side.
+    """
+    gaps = score_gap(spark, data_dir)
+    return gaps.where(F.col("gap") <= -POLARIZING_GAP).orderBy(F.col("gap").asc())
+
+
+def gap_by_canonical_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean gap per tag after merging dictionary variants that differ only in case,
+    spacing or Unicode form, with the number of merged tag ids."""
+    from scorelens.functions.text import canonical_text
+    gaps = score_gap(spark, data_dir).select("id", "gap")
+    tagged = with_links(gaps, read_table(spark, data_dir, "tags"), columns=["tagID", "tagWeight"])
+    dictionary = read_table(spark, data_dir, "tag_map").select(F.col("id").alias("_tid"),
+                                                               canonical_text("value").alias("canonical"))
+    joined = tagged.join(dictionary, tagged["tagID"] == dictionary["_tid"], "inner")
+    return joined.groupBy(F.col("canonical").alias("tag")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("gap").alias("mean_gap"),
+        (F.sum(F.col("tagWeight") * F.col("gap")) / F.sum("tagWeight")).alias("weighted_gap"),
+        F.count_distinct("tagID").alias("variants"))
+
+
 # ---------------------------------------------------------------- DuckDB texts
 
 _GAP_CTE = f"""{CATALOGUE_CTE_SQL},
@@ -245,3 +270,10 @@ pairs AS (SELECT DISTINCT m.id, c.country, m.imdbRating, m.Metascore
 SELECT country, count(*) AS movies, avg(imdbRating) AS imdbRating, avg(Metascore) AS Metascore,
        count(*) FILTER (WHERE imdbRating - Metascore >= 30) AS polarizing
 FROM pairs GROUP BY country"""
+
+CRITICS_FAVORITES_SQL = f"WITH {_GAP_CTE} SELECT * FROM gap WHERE gap <= -30 ORDER BY gap"
+GAP_BY_CANONICAL_TAG_SQL = f"""WITH {_GAP_CTE},
+canon AS (SELECT id, trim(regexp_replace(lower(nfc_normalize(value)), '\\s+', ' ', 'g')) AS tag FROM tag_map)
+SELECT c.tag, count(*) AS n, avg(gap) AS mean_gap, sum(t.tagWeight * gap) / sum(t.tagWeight) AS weighted_gap,
+       count(DISTINCT t.tagID) AS variants
+FROM gap JOIN tags t ON gap.id = t.movieID JOIN canon c ON t.tagID = c.id GROUP BY c.tag"""

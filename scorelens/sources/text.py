@@ -112,3 +112,28 @@ def table_files(folder: str, suffix: str) -> dict[str, str]:
                 raise ValueError(f"two files map to table {stem}")
             out[stem] = os.path.join(folder, name)
     return out
+
+
+def convert_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "jsonl",
+                   transforms: dict[str, object] | None = None, mode: str = "errorifexists") -> dict[str, str]:
+    """Write each table (optionally transformed) to ``out_dir/<name>`` as jsonl, tsv or parquet.
+
+    ``transforms`` maps a table name to a ``DataFrame -> DataFrame`` function,
+    as the raw catalogue gets its first-row-per-film step before export.
+    Returns the written folder per table.
+    """
+    written = {}
+    for name, df in tables.items():
+        fn = (transforms or {}).get(name)
+        out = df.transform(fn) if fn else df
+        path = f"{out_dir.rstrip('/')}/{name}"
+        if fmt == "jsonl":
+            write_jsonl(out, path, mode)
+        elif fmt == "tsv":
+            write_tsv(out, path, mode=mode)
+        elif fmt == "parquet":
+            out.write.mode(mode).parquet(path)
+        else:
+            raise ValueError(f"unknown format {fmt}")
+        written[name] = path
+    return written

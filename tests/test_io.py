@@ -110,3 +110,14 @@ def test_curated_tables_are_written(spark, data_root):
     assert ids.where("count > 1").count() == 0
     kept = cat.curated_actors(spark, d)
     assert kept.where(F.col("actorName").contains("...")).count() == 0
+
+
+def test_convert_tables_applies_transforms(spark, data_root, scratch):
+    from scorelens.plans.catalogue import dedup_movies
+    from scorelens.sources.text import convert_tables
+    d = f"{data_root}/odd"
+    movies = read_table(spark, d, "movies")
+    paths = convert_tables({"movies": movies, "genres": read_table(spark, d, "genres")}, scratch, "parquet",
+                           {"movies": dedup_movies})
+    assert spark.read.parquet(paths["movies"]).count() == dedup_movies(movies).count()
+    assert spark.read.parquet(paths["genres"]).count() == read_table(spark, d, "genres").count()
