@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelens.functions.numbers import parse_count, parse_number
@@ -16,14 +16,14 @@ from scorelens.functions.numbers import parse_count, parse_number
 def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Keep, per key, the whole row with the smallest ``order_by``; NULL keys form one group.
 
-    Runs as an aggregate (``min_by`` over a struct of the row), so each map task
-    reduces its rows per key before the shuffle: a key holding a large share of
-    the rows costs one partial row per task, not a skewed partition.
+    Written as ``row_number() == 1`` over a window, which Spark plans with a
+    partial top-1 per key in every task before the shuffle (a key holding a
+    large share of the rows sends one row per task), and through which column
+    pruning reaches the scan. ``order_by`` must be unique within a key for the
+    result to be deterministic.
     """
-    cols = df.columns
-    picked = (df.groupBy(*keys)
-              .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order_by)).alias("_row")))
-    return picked.select([F.col(f"_row.{c}").alias(c) for c in cols])
+    w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc())
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def filter_period(df: DataFrame, col: str = "year", start: int = 1930, end: int = 2009) -> DataFrame:

@@ -17,12 +17,18 @@ def leaderboard(df: DataFrame, keys: Sequence[str], name_cols: Sequence[str], ke
     order), the mean of the non-NULL scores as ``alias``, and ``count``, the
     kept rows (not distinct items). Only groups with at least ``min_count``
     kept rows remain, highest mean first. ``output`` names the key and name
-    columns to return (default: the name columns). The aggregate is partial
-    per map task, so prolific keys do not make a skewed shuffle.
+    columns to return (default: the name columns).
+
+    The rows are first reduced per (keys, names) with a hash aggregate (partial
+    in every task, so prolific keys do not skew the shuffle); the smallest name
+    is then taken over that much smaller table.
     """
-    aggs = [F.min(c).alias(c) for c in name_cols if c not in keys]
-    aggs += [F.avg(score_col).alias(alias), F.count(F.lit(1)).alias("count")]
-    board = (df.where(keep).groupBy(*keys).agg(*aggs)
+    names = [c for c in name_cols if c not in keys]
+    pre = (df.where(keep).groupBy(*keys, *names)
+           .agg(F.sum(score_col).alias("_s"), F.count(score_col).alias("_c"), F.count(F.lit(1)).alias("_n")))
+    board = (pre.groupBy(*keys)
+             .agg(*[F.min(c).alias(c) for c in names],
+                  F.try_divide(F.sum("_s"), F.sum("_c")).alias(alias), F.sum("_n").alias("count"))
              .where(F.col("count") >= min_count))
     cols = list(output) if output is not None else list(name_cols)
     return board.select(*cols, alias, "count").orderBy(F.col(alias).desc())
