@@ -42,7 +42,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     The edge set is checkpointed every round, so lineage stays one round long.
     """
     e = _canonical(edges.select("a", "b")).checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
         changed = (nxt.select("lo", "hi", F.lit(1).alias("_new"))
                    .join(e.select("lo", "hi", F.lit(1).alias("_old")), ["lo", "hi"], "full_outer")
@@ -50,6 +50,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         e = nxt
         if changed == 0:
             break
+    connected_components.rounds = round_no + 1
     ids = nodes.select(F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct()
     parent = e.select(F.col("hi").alias("n"), F.col("lo").alias("root"))
     labelled = ids.join(parent, "n", "left").select("n", F.coalesce("root", "n").alias("component"))

@@ -3,6 +3,7 @@ text, and the whole score study written as the report's result folders."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,10 @@ def export_tables_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts are read back from the written folders.
     """
     out = run_dir(spark, "jsonl")
+    tables = {name: read_table(spark, data_dir, name) for name in STUDY_TABLES}
+    run_concurrently([lambda n=n, df=df: write_jsonl(df, f"{out}/{n}") for n, df in tables.items()])
     parts = []
-    for name in STUDY_TABLES:
-        df = read_table(spark, data_dir, name)
-        write_jsonl(df, f"{out}/{name}")
+    for name, df in tables.items():
         back = read_jsonl(spark, f"{out}/{name}", df.schema)
         parts.append(back.agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table"), "rows", F.lit(len(df.columns)).alias("columns")))
@@ -39,6 +40,16 @@ def tsv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delimited(spark, path, CATALOGUE_SCHEMA)
 
 
+CONCURRENT_WRITES = 4
+
+
+def run_concurrently(tasks, workers: int = CONCURRENT_WRITES) -> None:
+    """Run independent write jobs from a few driver threads so small jobs overlap."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
 WRITTEN_RESULTS = ["yearly_coverage", "yearly_trends", "genre_scores", "genre_rated_counts", "duos_by_metascore",
                    "duos_by_imdb", "duos_by_tomatometer", "duos_by_audience", "score_gap", "polarizing_tags",
                    "polarizing_tag_counts", "polarizing_genre_counts"]
@@ -83,15 +94,16 @@ def score_study_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = spark.read.schema(CATALOGUE_SCHEMA).parquet(f"{out}/_shared/catalogue")
     creds = credits(spark, data_dir)
     directors = read_table(spark, data_dir, "directors")
-    people.duo_base_from(cat, creds, directors).write.parquet(f"{out}/_shared/duo_base")
-    gaps.score_gap_from(cat).write.parquet(f"{out}/_shared/score_gap")
+    run_concurrently([
+        lambda: people.duo_base_from(cat, creds, directors).write.parquet(f"{out}/_shared/duo_base"),
+        lambda: gaps.score_gap_from(cat).write.parquet(f"{out}/_shared/score_gap")])
     results = study_results(cat, creds, directors, read_table(spark, data_dir, "genres"),
                             read_table(spark, data_dir, "tags"), read_table(spark, data_dir, "tag_map"),
                             spark.read.parquet(f"{out}/_shared/duo_base"),
                             spark.read.parquet(f"{out}/_shared/score_gap"))
+    run_concurrently([lambda n=n: write_tsv(results[n], f"{out}/{n}") for n in WRITTEN_RESULTS])
     parts = []
     for name in WRITTEN_RESULTS:
-        write_tsv(results[name], f"{out}/{name}")
         back = read_delimited(spark, f"{out}/{name}", results[name].schema)
         parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("name"), "rows", F.lit(True).alias("written")))
