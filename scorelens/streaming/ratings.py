@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorelens.operators.ratings import utc_day
+from scorelens.operators.ratings import latest_versions, utc_day
 from scorelens.schemas import RAW_SCHEMAS
 from scorelens.session import run_dir
 
@@ -161,27 +161,19 @@ def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_rating_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of ratings into the version store keyed by user and film.
 
-    The store keeps every distinct (user, film, rating, time) version once.
-    Versions already stored by other batches are skipped, and the batch's own
-    folder is overwritten, so applying or replaying a batch changes nothing.
+    Each batch writes its distinct (user, film, rating, time) versions to its
+    own folder, overwritten when the batch is replayed; a merge costs the size
+    of the batch, not of the store. Reading the store counts each version once,
+    so applying the same rows again (in any batch) changes nothing.
     """
     versions = batch.where(F.col("rating").isNotNull()).select(*RATING_COLUMNS).distinct()
-    try:
-        stored = (spark.read.schema(T.StructType(RATING_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])).parquet(store)
-                  .where(F.col("batch_id") != batch_id).select(*RATING_COLUMNS))
-        versions = versions.join(stored, RATING_COLUMNS, "left_anti")
-    except Exception:  # empty store
-        pass
     versions.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
 
 
 def current_from_store(spark: SparkSession, store: str) -> DataFrame:
     """The current rating per (user, film) from the version store, with its version count."""
     versions = spark.read.schema(T.StructType(RATING_SCHEMA.fields)).parquet(store)
-    return (versions.groupBy("userID", "movieID")
-            .agg(F.max(F.struct("rated_at", "rating")).alias("_r"), F.count(F.lit(1)).alias("versions"))
-            .select("userID", "movieID", F.col("_r.rating").alias("rating"), F.col("_r.rated_at").alias("rated_at"),
-                    "versions"))
+    return latest_versions(versions)
 
 
 def latest_ratings_job(spark: SparkSession, source: str, out_dir: str, file_glob: str = "*.parquet",
