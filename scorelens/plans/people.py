@@ -197,23 +197,20 @@ def movies_without_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 def director_career_path_from(catalogue_df: DataFrame, directors: DataFrame) -> DataFrame:
     """Per director, films by (year, id): position, running mean Metascore and change.
 
-    A director's films are one ordered sequence, so the window is partitioned by
-    director; the running frame streams through the sorted partition.
+    The running values come from a range-partitioned scan, so a director with a
+    very large share of all films is spread over several tasks.
     """
+    from scorelens.operators.sequence import running_stats
     pairs = (directors.where(F.col("directorID").isNotNull()).select("movieID", "directorID").distinct()
              .join(catalogue_df.select("id", "year", "Metascore"), F.col("movieID") == F.col("id"), "inner")
-             .drop("movieID"))
-    w = Window.partitionBy("directorID").orderBy("year", "id")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return pairs.select(
-        "directorID", "id", "year", "Metascore",
-        F.row_number().over(w).cast("int").alias("nth"),
-        F.avg("Metascore").over(running).alias("running_mean"),
-        (F.col("Metascore") - F.lag("Metascore").over(w)).alias("delta"))
+             .select("directorID", "id", "year", "Metascore"))
+    return running_stats(pairs, "directorID", ["year", "id"], "Metascore")
 
 
 def director_career_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each director's Metascore film by film: position, running mean, change."""
+    from scorelens.session import shared_dir
+    shared_dir(spark)
     return director_career_path_from(catalogue(spark, data_dir), read_table(spark, data_dir, "directors"))
 
 

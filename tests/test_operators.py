@@ -225,3 +225,22 @@ def test_connected_components_against_union_find(spark):
 def test_board_definitions_name_real_columns(system):
     keep, score, alias = BOARDS[system]
     assert score in keep or "NumReviews" in keep or "NumRatings" in keep
+
+
+def test_running_stats_spread_over_blocks_equals_one_window(spark):
+    from pyspark.sql import Window
+
+    from scorelens.operators.sequence import running_stats
+    # one key holds most rows, so it spans several range blocks; some values are NULL
+    rows = [("hot", y, i, None if i % 7 == 0 else float(i % 13)) for i, y in enumerate(range(300))]
+    rows += [(f"k{j}", 2000 + j % 3, 1000 + j, float(j)) for j in range(40)]
+    df = spark.createDataFrame(rows, "k string, year int, id long, v double")
+    got = {(r.k, r.id): (r.nth, r.running_mean, r.delta) for r in running_stats(df, "k", ["year", "id"], "v", 6).collect()}
+    w = Window.partitionBy("k").orderBy("year", "id")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.select("k", "id", F.row_number().over(w).alias("n"), F.avg("v").over(upto).alias("m"),
+                     (F.col("v") - F.lag("v").over(w)).alias("d"))
+    for r in want.collect():
+        n, m, d = got[(r.k, r.id)]
+        assert n == r.n and d == r.d
+        assert (m is None and r.m is None) or math.isclose(m, r.m)
