@@ -1,4 +1,4 @@
-"""The learned jobs beat their baselines on held-out films."""
+"""The learned jobs beat simple predictors on held-out films."""
 
 import numpy as np
 from pyspark.sql import functions as F
