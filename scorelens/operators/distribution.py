@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -141,11 +141,14 @@ def percentile_ranks(df: DataFrame, by: str, value: str) -> DataFrame:
     """(by, value, pct): per distinct value, (r - 1) / (n - 1) with r one plus the
     number of rows of the group with a strictly smaller value; 0 when n = 1.
 
-    Ranks come from per-value counts and a running sum over the distinct values
-    of each group, so the window holds distinct values, not rows.
+    Rows are first reduced to per-value counts; the counts below each value come
+    from a range-partitioned prefix sum, so no group is held by a single task.
     """
+    from scorelens.operators.sequence import prefix_sums
     counts = value_counts(df, [by], value)
-    w = Window.partitionBy(by).orderBy(value)
-    below = F.coalesce(F.sum("_w").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    n = F.sum("_w").over(Window.partitionBy(by))
-    return counts.select(by, value, F.when(n == 1, F.lit(0.0)).otherwise(below / (n - 1)).alias("pct"))
+    totals = counts.groupBy(by).agg(F.sum("_w").alias("_n"))
+    cum = prefix_sums(counts, by, [value], {"_cum": F.col("_w")})
+    ranked = cum.join(totals, by, "inner")
+    below = F.col("_cum") - F.col("_w")
+    return ranked.select(by, value, F.when(F.col("_n") == 1, F.lit(0.0))
+                         .otherwise(below / (F.col("_n") - 1)).alias("pct"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelens.session import shared_dir
+
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as (lo, hi) with lo < hi, each once; self loops dropped."""
@@ -41,6 +43,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     ``nodes`` has a ``node`` column; ``edges`` has columns ``a`` and ``b``.
     The edge set is checkpointed every round, so lineage stays one round long.
     """
+    shared_dir(edges.sparkSession)
     e = _canonical(edges.select("a", "b")).checkpoint()
     for round_no in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()

@@ -209,8 +209,6 @@ def director_career_path_from(catalogue_df: DataFrame, directors: DataFrame) ->
 
 def director_career_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each director's Metascore film by film: position, running mean, change."""
-    from scorelens.session import shared_dir
-    shared_dir(spark)
     return director_career_path_from(catalogue(spark, data_dir), read_table(spark, data_dir, "directors"))
 
 
@@ -310,6 +308,4 @@ def collaboration_components_from(duo_base_df: DataFrame) -> DataFrame:
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's circle of collaboration (smallest id in it) and the circle's size."""
-    from scorelens.session import shared_dir
-    shared_dir(spark)
     return collaboration_components_from(_duo_base(spark, data_dir))
