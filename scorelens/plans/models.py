@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from scorelens.plans.catalogue import catalogue
 from scorelens.plans.gaps import POLARIZING_GAP, score_gap_from
+from scorelens.session import shared_dir
 from scorelens.sources.tables import read_table
 
 HOLDOUT_MOD = 5
@@ -52,6 +53,12 @@ def _indicators(df: DataFrame, cols: list[str]) -> DataFrame:
              .withColumns({c: F.col(c).cast("double") for c in cols})
 
 
+def _materialise(spark: SparkSession, data: DataFrame) -> DataFrame:
+    """Checkpoint the feature table so each fitted stage reads it instead of recomputing its joins."""
+    shared_dir(spark)
+    return data.checkpoint()
+
+
 METASCORE_FEATURES = ["imdbRating", "rtAudienceScore", "rtAllCriticsNumReviews", "rtAudienceNumRatings", "year"]
 
 
@@ -103,7 +110,7 @@ def polarizing_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     data = (_with_genres(films, read_table(spark, data_dir, "genres"))
             .join(per_film, F.col("id") == F.col("movieID"), "left").drop("movieID")
             .withColumn("rtAudienceNumRatings", F.log1p("rtAudienceNumRatings")))
-    data = _indicators(data, CLASSIFIER_NUMERIC)
+    data = _materialise(spark, _indicators(data, CLASSIFIER_NUMERIC))
     train, test = data.where(~is_holdout()), data.where(is_holdout())
     features = [f"{c}_f" for c in CLASSIFIER_NUMERIC] + [f"{c}_missing" for c in CLASSIFIER_NUMERIC] + ["genre_vec"]
     pipeline = Pipeline(stages=[
