@@ -48,3 +48,20 @@ def test_box_summary_orders_its_numbers(spark, odd_dir):
         ~((F.col("low") <= F.col("q1")) & (F.col("q1") <= F.col("median")) & (F.col("median") <= F.col("q3"))
           & (F.col("q3") <= F.col("high"))))
     assert bad.count() == 0
+
+
+def test_jsonl_export_reads_back_the_same_rows(spark, odd_dir, scratch):
+    from scorelens.sources.text import read_jsonl, write_jsonl
+    for name in ["movies", "user_ratings", "title_lookups", "locations"]:
+        df = read_table(spark, odd_dir, name)
+        write_jsonl(df, f"{scratch}/{name}")
+        back = read_jsonl(spark, f"{scratch}/{name}", df.schema)
+        assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0, name
+
+
+def test_tsv_round_trip_loses_nothing_but_empty_titles(spark, odd_dir):
+    from scorelens.plans import exports
+    back = exports.tsv_round_trip(spark, odd_dir)
+    cat = catalogue.catalogue(spark, odd_dir).withColumn(
+        "title", F.when(F.col("title") != "", F.col("title")))
+    assert back.exceptAll(cat).count() == 0 and cat.exceptAll(back).count() == 0
