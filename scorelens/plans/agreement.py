@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from scorelens.operators.distribution import (difference_summary, gaussian_density, histogram,
                                               pairwise_agreement, percentile_ranks)
-from scorelens.operators.reshape import scores_long
 from scorelens.plans.catalogue import CATALOGUE_CTE_SQL, catalogue
 from scorelens.plans.gaps import score_gap_from
 from scorelens.scores import SYSTEMS

@@ -17,7 +17,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.functions.numbers import rescale_tenths
 from scorelens.functions.text import title_key
 from scorelens.operators.lookups import RESPONSE_SCHEMA, fetch_plan, fetch_responses, latest_usable
 from scorelens.plans.catalogue import CATALOGUE_CTE_SQL, catalogue

@@ -8,7 +8,7 @@ and duos by the two ids, named by the smallest name seen in the group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelens.operators.joins import pair_credits, with_links

@@ -79,16 +79,22 @@ def movie_problems(movies: DataFrame) -> DataFrame:
     first_ids = (movies.where(F.col("imdbID").isNotNull()).groupBy("imdbID")
                  .agg(F.min("id").alias("_first")))
     with_first = movies.join(first_ids, "imdbID", "left")
+
     def bad_text(c):
         raw = F.col(c)
         return raw.isNotNull() & ~raw.isin(MISSING_MARKERS) & parse_number(c).isNull()
+
     def bad_count(c):
         d = parse_number(c)
         return d.isNotNull() & ((d < 0) | (d != F.floor(d)))
+
     def out_of_range(c):
         d = parse_number(c)
         return d.isNotNull() & ((d < 0) | (d > 100))
-    any_of = lambda preds: reduce(lambda a, b: a | b, preds)
+
+    def any_of(preds):
+        return reduce(lambda a, b: a | b, preds)
+
     codes = [
         ("bad_count", any_of([bad_count(c) for c in MOVIE_COUNT_COLUMNS])),
         ("bad_text", any_of([bad_text(c) for c in MOVIE_MEASURE_ORDER])),
