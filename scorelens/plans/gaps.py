@@ -165,6 +165,19 @@ def country_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("Metascore").alias("Metascore"), F.count_if(polar).alias("polarizing"))
 
 
+def polarizing_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release decade: films rated by both IMDb and the Metascore, how many are
+    polarizing, their share in percent and the mean gap."""
+    gaps = score_gap(spark, data_dir).select("id", "gap").join(
+        catalogue(spark, data_dir).select("id", "year"), "id")
+    decade = (F.col("year") - F.pmod(F.col("year"), F.lit(10))).cast("int")
+    return (gaps.groupBy(decade.alias("decade"))
+            .agg(F.count(F.lit(1)).alias("rated"), F.count_if(F.col("gap") >= POLARIZING_GAP).alias("polarizing"),
+                 F.avg("gap").alias("mean_gap"))
+            .withColumn("pct", F.bround(F.col("polarizing") * F.lit(100.0) / F.col("rated"), 1))
+            .orderBy("decade"))
+
+
 def critics_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films the critics rate at least 30 points above the audience, widest gap first.
 
@@ -277,3 +290,12 @@ canon AS (SELECT id, trim(regexp_replace(lower(nfc_normalize(value)), '\\s+', '
 SELECT c.tag, count(*) AS n, avg(gap) AS mean_gap, sum(t.tagWeight * gap) / sum(t.tagWeight) AS weighted_gap,
        count(DISTINCT t.tagID) AS variants
 FROM gap JOIN tags t ON gap.id = t.movieID JOIN canon c ON t.tagID = c.id GROUP BY c.tag"""
+POLARIZING_BY_DECADE_SQL = f"""WITH {_GAP_CTE},
+d AS (SELECT CAST(m.year - m.year % 10 AS INTEGER) AS decade, count(*) AS rated,
+             count(*) FILTER (WHERE gap >= 30) AS polarizing, avg(gap) AS mean_gap
+      FROM gap JOIN catalogue m ON gap.id = m.id GROUP BY 1),
+q AS (SELECT *, CAST(polarizing AS HUGEINT) * 1000 // rated AS q, CAST(polarizing AS HUGEINT) * 1000 % rated AS r
+      FROM d)
+SELECT decade, rated, polarizing, mean_gap,
+       (q + CASE WHEN 2 * r > rated OR (2 * r = rated AND q % 2 = 1) THEN 1 ELSE 0 END) / 10.0 AS pct
+FROM q ORDER BY decade"""

@@ -118,6 +118,16 @@ def actors_by_imdb(spark: SparkSession, data_dir: str) -> DataFrame:
     return _actors(spark, data_dir, "imdb")
 
 
+def actors_by_tomatometer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actors (by id, any billing) ranked by mean Tomatometer over reviewed films, at least three."""
+    return _actors(spark, data_dir, "tomatometer")
+
+
+def actors_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actors (by id, any billing) ranked by mean RT audience score over rated films, at least three."""
+    return _actors(spark, data_dir, "audience")
+
+
 def duo_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directors paired with the top-billed cast of the same film."""
     return _duo_base(spark, data_dir)
@@ -263,6 +273,8 @@ DIRECTORS_BY_TOMATOMETER_SQL = _directors_sql("tomatometer")
 DIRECTORS_BY_AUDIENCE_SQL = _directors_sql("audience")
 ACTORS_BY_METASCORE_SQL = _actors_sql("metascore")
 ACTORS_BY_IMDB_SQL = _actors_sql("imdb")
+ACTORS_BY_TOMATOMETER_SQL = _actors_sql("tomatometer")
+ACTORS_BY_AUDIENCE_SQL = _actors_sql("audience")
 DUOS_BY_METASCORE_SQL = _duos_sql("metascore")
 DUOS_BY_IMDB_SQL = _duos_sql("imdb")
 DUOS_BY_TOMATOMETER_SQL = _duos_sql("tomatometer")
