@@ -103,3 +103,36 @@ def test_watermarked_windows_count_only_on_time_rows(spark, arrival, scratch):
     counted = got.agg(F.sum("ratings")).first()[0] or 0
     assert 0 < counted <= total
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+
+
+def test_watermark_drops_rows_that_arrive_too_late(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # invented ratings: batch 1 sets the watermark, batch 2 holds one row beyond it and one within it
+    t0 = dt.datetime(2005, 6, 10, 12, 30, tzinfo=dt.timezone.utc)
+
+    def table(rows):
+        return pa.table({"userID": pa.array([r[0] for r in rows], pa.int64()),
+                         "movieID": pa.array([r[1] for r in rows], pa.int64()),
+                         "rating": pa.array([r[2] for r in rows], pa.float64()),
+                         "rated_at": pa.array([r[3] for r in rows], pa.timestamp("us", tz="UTC"))})
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    out = os.path.join(scratch, "win")
+    pq.write_table(table([(1, 1, 4.0, t0 - dt.timedelta(days=10)), (2, 1, 3.0, t0)]),
+                   os.path.join(source, "part-000.parquet"))
+    streams.watermarked_windows_job(spark, source, out, max_files_per_trigger=1)
+    pq.write_table(table([(3, 2, 5.0, t0 - dt.timedelta(days=5)), (4, 2, 2.0, t0 - dt.timedelta(days=1)),
+                          (5, 3, 1.0, t0 + dt.timedelta(days=4))]),
+                   os.path.join(source, "part-001.parquet"))
+    got = streams.watermarked_windows_job(spark, source, out, max_files_per_trigger=1)
+    starts = {r.window_start.replace(tzinfo=None): r.ratings for r in got.collect()}
+
+    def hour(t):
+        return t.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+
+    assert starts.get(hour(t0 - dt.timedelta(days=10))) == 1
+    assert starts.get(hour(t0 - dt.timedelta(days=1))) == 1
+    assert hour(t0 - dt.timedelta(days=5)) not in starts
