@@ -1,15 +1,17 @@
 """Streaming jobs over user ratings arriving as Parquet files.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job restarts
-where it left off. Keyed results are kept as an update log: each micro-batch
-writes the keys it changed to its own folder ``batch_id=N`` (overwritten if the
-batch is replayed, so a replay neither loses nor doubles rows), and the current
-table is the newest update per key. Aggregation state lives in Spark's state
+where it left off. Keyed results are kept as an update log: each attempt at a
+micro-batch writes the keys it changed to its own folder under ``batch_id=N``,
+and the current table is the newest update per key. A replayed batch rebuilds
+the same rows from the same state, so a second attempt's rows are identical and
+the update log neither loses nor doubles anything; nothing is deleted. Aggregation state lives in Spark's state
 store; no watermark is used where every row must count however late it arrives.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,15 +40,21 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _attempt_dir(folder: str, batch_id: int) -> str:
+    """A new folder for one attempt at a micro-batch; earlier attempts are left in place."""
+    return f"{folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+
+
 def _log_writer(log_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+        batch.write.parquet(_attempt_dir(log_dir, batch_id))
     return write
 
 
 def read_update_log(spark: SparkSession, log_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The newest update per key of an update log (empty if nothing was written)."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True),
+                                         T.StructField("attempt", T.StringType(), True)])
     try:
         log = spark.read.schema(full).parquet(log_dir)
     except Exception:  # no batch has written yet
@@ -161,13 +169,13 @@ def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_rating_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of ratings into the version store keyed by user and film.
 
-    Each batch writes its distinct (user, film, rating, time) versions to its
-    own folder, overwritten when the batch is replayed; a merge costs the size
-    of the batch, not of the store. Reading the store counts each version once,
-    so applying the same rows again (in any batch) changes nothing.
+    Each attempt at a batch writes its distinct (user, film, rating, time)
+    versions to a folder of its own; a merge costs the size of the batch, not
+    of the store, and nothing is deleted. Reading the store counts each version
+    once, so a replayed batch or rows applied again change nothing.
     """
     versions = batch.where(F.col("rating").isNotNull()).select(*RATING_COLUMNS).distinct()
-    versions.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+    versions.write.parquet(_attempt_dir(store, batch_id))
 
 
 def current_from_store(spark: SparkSession, store: str) -> DataFrame:
