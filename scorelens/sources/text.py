@@ -99,21 +99,51 @@ def parse_lines(lines: DataFrame, schema: T.StructType, sep: str = "\t", header:
     return parsed.select("r.*")
 
 
-def table_files(folder: str, suffix: str) -> dict[str, str]:
+# File stems renamed so that the tag bridge and the tag dictionary get their own view names.
+TABLE_RENAMES = {"movie_tags": "tags", "tags": "tag_map"}
+
+
+def table_files(folder: str, suffix: str, strip_prefix: str = "movie_",
+                renames: dict[str, str] | None = None) -> dict[str, str]:
     """Table name -> file path for the files in ``folder`` ending in ``suffix``.
 
-    The name is the file stem. Two files mapping to one name fail.
+    A stem listed in ``renames`` takes that name; otherwise ``strip_prefix`` is
+    removed from it. Two files mapping to one name fail instead of one silently
+    replacing the other.
     """
+    renames = TABLE_RENAMES if renames is None else renames
     out: dict[str, str] = {}
     for name in sorted(os.listdir(folder)):
-        if name.endswith(suffix):
-            stem = name[: -len(suffix)]
-            if stem in out:
-                raise ValueError(f"two files map to table {stem}")
-            out[stem] = os.path.join(folder, name)
+        if not name.endswith(suffix):
+            continue
+        stem = name[: -len(suffix)]
+        table = renames.get(stem, stem[len(strip_prefix):] if strip_prefix and stem.startswith(strip_prefix)
+                            else stem)
+        if table in out:
+            raise ValueError(f"files {os.path.basename(out[table])} and {name} both map to table {table}")
+        out[table] = os.path.join(folder, name)
     return out
 
 
+def register_directory(spark: SparkSession, folder: str, suffix: str = ".json",
+                       schemas: dict[str, T.StructType] | None = None, strip_prefix: str = "movie_",
+                       renames: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Read every table file of ``folder`` (JSON Lines, tab-separated or Parquet by suffix)
+    and register each as a temporary view named by ``table_files``."""
+    tables: dict[str, DataFrame] = {}
+    for table, path in table_files(folder, suffix, strip_prefix, renames).items():
+        schema = (schemas or {}).get(table)
+        if suffix in (".json", ".jsonl"):
+            df = read_jsonl(spark, path, schema)
+        elif suffix in (".tsv", ".dat"):
+            df = read_delimited(spark, path, schema, quoted=suffix == ".tsv")
+        else:
+            df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+        df.createOrReplaceTempView(table)
+        tables[table] = df
+    return tables
+
+
 def convert_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "jsonl",
                    transforms: dict[str, object] | None = None, mode: str = "errorifexists") -> dict[str, str]:
     """Write each table (optionally transformed) to ``out_dir/<name>`` as jsonl, tsv or parquet.

@@ -46,10 +46,25 @@ def test_raw_latin1_lines_are_filtered_before_parsing(spark, scratch):
     assert rejected.count() == 1
 
 
-def test_table_files_refuse_name_collisions(scratch):
-    open(f"{scratch}/tags.json", "w").close()
-    open(f"{scratch}/tag_map.json", "w").close()
-    assert set(table_files(scratch, ".json")) == {"tags", "tag_map"}
+def test_table_files_rename_the_tag_tables_and_refuse_collisions(scratch):
+    for name in ["tags.json", "movie_tags.json", "movie_genres.json", "movies.json"]:
+        open(f"{scratch}/{name}", "w").close()
+    assert set(table_files(scratch, ".json")) == {"tags", "tag_map", "genres", "movies"}
+    with pytest.raises(ValueError, match="tags"):
+        table_files(scratch, ".json", renames={})
+
+
+def test_register_directory_reads_and_names_views(spark, scratch):
+    from scorelens.sources.text import register_directory
+    # made-up JSON Lines tables named as in a raw dump
+    with open(f"{scratch}/movie_tags.json", "w") as fh:
+        fh.write('{"movieID": 1, "tagID": 7, "tagWeight": 2}\n')
+    with open(f"{scratch}/tags.json", "w") as fh:
+        fh.write('{"id": 7, "value": "dark"}\n')
+    tables = register_directory(spark, scratch, ".json", {"tags": RAW_SCHEMAS["tags"],
+                                                         "tag_map": RAW_SCHEMAS["tag_map"]})
+    assert set(tables) == {"tags", "tag_map"}
+    assert spark.sql("SELECT value FROM tags JOIN tag_map ON tagID = id").first()[0] == "dark"
 
 
 def test_missing_column_fails_with_table_name(spark, scratch):
