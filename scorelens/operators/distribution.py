@@ -91,6 +91,7 @@ def gaussian_density(df: DataFrame, value: str, lo: int, hi: int, bandwidth: flo
     Values are first reduced to (distinct value, count); each distinct value then
     contributes to every grid point through a generated array, and the
     contributions are summed per grid point. With no values every density is NULL.
+    The grid has ``hi - lo + 1`` rows whatever the data size, so it is broadcast.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("d")).agg(
         F.count(F.lit(1)).alias("w"))

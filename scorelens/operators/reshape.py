@@ -53,9 +53,11 @@ def fold_into_buckets(totals: DataFrame, label: str, value: str, kept: DataFrame
                       out_value: str | None = None) -> DataFrame:
     """Sum ``value`` per ``label``, with every label not in ``kept`` folded into ``other``.
 
-    ``kept`` is a short list of labels (a top-n), so it is broadcast.
+    ``kept`` is normally a top-n list; Spark broadcasts it when its known row
+    bound (from the limit that made it) or its measured size is small, and
+    shuffles otherwise.
     """
-    keep = F.broadcast(kept.select(F.col(label).alias("_kept")).where(F.col("_kept") != other).distinct())
+    keep = kept.select(F.col(label).alias("_kept")).where(F.col("_kept") != other).distinct()
     folded = totals.join(keep, totals[label] == keep["_kept"], "left")
     bucket = F.when(F.col("_kept").isNotNull(), F.col(label)).otherwise(F.lit(other))
     return folded.groupBy(bucket.alias(label)).agg(F.sum(value).cast("bigint").alias(out_value or value))
