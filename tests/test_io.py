@@ -136,3 +136,19 @@ def test_convert_tables_applies_transforms(spark, data_root, scratch):
                            {"movies": dedup_movies})
     assert spark.read.parquet(paths["movies"]).count() == dedup_movies(movies).count()
     assert spark.read.parquet(paths["genres"]).count() == read_table(spark, d, "genres").count()
+
+
+def test_ingest_raw_dump_sets_aside_broken_cast_lines(spark, scratch):
+    from scorelens.plans.ingest import ingest_raw_dump
+    raw = f"{scratch}/raw"
+    os.makedirs(raw)
+    # a made-up raw dump: one truncated cast name with a lone quote, a missing value, a column order of its own
+    with open(f"{raw}/movie_actors.dat", "w", encoding="utf-8") as fh:
+        fh.write("movieID\tactorName\tactorID\tranking\n1\tAnn Lee\tann\t1\n1\tAl \"Long...\tal\t2\n"
+                 "2\tZoé\tzoe\t\n")
+    with open(f"{raw}/tags.dat", "w", encoding="utf-8") as fh:
+        fh.write("id\tvalue\n7\tdark\n")
+    report = {r.table: (r.lines, r.rejected, r.rows) for r in ingest_raw_dump(spark, raw, f"{scratch}/out").collect()}
+    assert report == {"actors": (3, 1, 2), "tag_map": (1, 0, 1)}
+    actors = sorted(rows_of_spark(spark.read.parquet(f"{scratch}/out/actors.parquet")), key=lambda r: r[0])
+    assert actors == [(1, "ann", "Ann Lee", 1), (2, "zoe", "Zoé", None)]
