@@ -110,7 +110,7 @@ def fetch_title_scores(spark: SparkSession, data_dir: str, base_url: str | None
     included, to a response cache in the shared folder. Without ``base_url`` every key is
     answered with an error body, so the keys stay planned for the next run."""
     fetch = http_fetcher(base_url) if base_url else unconfigured_fetcher
-    return fetch_title_scores_into(spark, data_dir, f"{run_dir(spark, 'title_cache')}", fetch)
+    return fetch_title_scores_into(spark, data_dir, run_dir(spark, "title_cache"), fetch)
 
 
 # ---------------------------------------------------------------- DuckDB texts
