@@ -65,3 +65,31 @@ def test_tsv_round_trip_loses_nothing_but_empty_titles(spark, odd_dir):
     cat = catalogue.catalogue(spark, odd_dir).withColumn(
         "title", F.when(F.col("title") != "", F.col("title")))
     assert back.exceptAll(cat).count() == 0 and cat.exceptAll(back).count() == 0
+
+
+def test_collaboration_circles_match_union_find(spark, odd_dir):
+    from collections import Counter
+
+    from scorelens.plans import people
+    from tests.compare import duck
+    rows = duck(odd_dir).execute(people.DUO_BASE_SQL).fetchall()
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for r in rows:
+        for p in (r[1], r[3]):
+            if p is not None:
+                parent.setdefault(p, p)
+    for r in rows:
+        if r[1] is not None and r[3] is not None:
+            a, b = find(r[1]), find(r[3])
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    comp = {p: find(p) for p in parent}
+    size = Counter(comp.values())
+    got = {r.person_id: (r.component, r["size"]) for r in people.collaboration_components(spark, odd_dir).collect()}
+    assert got == {p: (c, size[c]) for p, c in comp.items()}
