@@ -38,13 +38,24 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
                          max_rounds: int = 100) -> DataFrame:
-    """(node, component, size): component is the smallest node of its component.
+    """(node, component, size) for every node of ``nodes`` and every edge endpoint:
+    component is the smallest node id of its component, size its number of nodes.
 
-    ``nodes`` has a ``node`` column; ``edges`` has columns ``a`` and ``b``.
-    The edge set is checkpointed every round, so lineage stays one round long.
+    ``nodes`` has a ``node`` column; ``edges`` has columns ``a`` and ``b``. Node ids
+    are first numbered with longs (the numbering is checkpointed so that it is
+    stable), so the rounds shuffle 8-byte keys whatever the id text; the edge set is
+    checkpointed every round, so lineage stays one round long.
     """
     shared_dir(edges.sparkSession)
-    e = _canonical(edges.select("a", "b")).checkpoint()
+    ids = (nodes.select(F.col(node).alias("n"))
+           .unionByName(edges.select(F.col("a").alias("n"))).unionByName(edges.select(F.col("b").alias("n")))
+           .where(F.col("n").isNotNull()).distinct()
+           .withColumn("v", F.monotonically_increasing_id()).checkpoint())
+    ends = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    numbered = (ends.join(ids.select(F.col("n").alias("a"), F.col("v").alias("va")), "a")
+                .join(ids.select(F.col("n").alias("b"), F.col("v").alias("vb")), "b")
+                .select(F.col("va").alias("a"), F.col("vb").alias("b")))
+    e = _canonical(numbered).checkpoint()
     for round_no in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
         changed = (nxt.select("lo", "hi", F.lit(1).alias("_new"))
@@ -54,8 +65,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         if changed == 0:
             break
     connected_components.rounds = round_no + 1
-    ids = nodes.select(F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct()
-    parent = e.select(F.col("hi").alias("n"), F.col("lo").alias("root"))
-    labelled = ids.join(parent, "n", "left").select("n", F.coalesce("root", "n").alias("component"))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select(F.col("n").alias(node), "component", "size")
+    parent = e.select(F.col("hi").alias("v"), F.col("lo").alias("root"))
+    labelled = ids.join(parent, "v", "left").select("n", F.coalesce("root", "v").alias("root"))
+    groups = labelled.groupBy("root").agg(F.min("n").alias("component"), F.count(F.lit(1)).alias("size"))
+    return labelled.join(groups, "root").select(F.col("n").alias(node), "component", "size")
