@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.operators.clean import (filter_period, group_sizes, keep_first_per_key,
-                                       scores_to_numbers, split_by_pattern)
+from scorelens.functions.numbers import parse_count, parse_number
+from scorelens.operators.clean import filter_period, group_sizes, keep_first_per_key, split_by_pattern
 from scorelens.schemas import CATALOGUE_SCHEMA, MOVIE_COUNT_COLUMNS, MOVIE_SCORE_COLUMNS
 from scorelens.session import run_dir
 from scorelens.sources.tables import read_table
@@ -30,10 +30,22 @@ def dedup_movies(movies: DataFrame) -> DataFrame:
 
 
 def curate_movies(movies: DataFrame) -> DataFrame:
-    """Raw catalogue -> catalogue (lazy): dedup, analysis period, numbers."""
+    """Raw catalogue -> catalogue (lazy): dedup, analysis period, numbers, in one projection."""
     kept = filter_period(dedup_movies(movies), "year", PERIOD_START, PERIOD_END)
-    typed = scores_to_numbers(kept, MOVIE_SCORE_COLUMNS, MOVIE_COUNT_COLUMNS)
-    return typed.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in CATALOGUE_SCHEMA.fields])
+    return kept.select(*typed_catalogue_columns())
+
+
+def typed_catalogue_columns() -> list:
+    """The catalogue's columns: score text as doubles, count text as bigints, the rest cast."""
+    cols = []
+    for f in CATALOGUE_SCHEMA.fields:
+        if f.name in MOVIE_SCORE_COLUMNS:
+            cols.append(parse_number(f.name).alias(f.name))
+        elif f.name in MOVIE_COUNT_COLUMNS:
+            cols.append(parse_count(f.name).alias(f.name))
+        else:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    return cols
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,24 @@ _WIDENINGS = {
 }
 
 
+# Footer schemas already read, keyed by (path, modification time).
+_FILE_SCHEMAS: dict[tuple[str, int], T.StructType] = {}
+
+
+def _modification_time(spark: SparkSession, path: str) -> int:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(jvm_path).getModificationTime())
+
+
+def file_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema stored in a Parquet dataset's footer, read once per version of the path."""
+    key = (path, _modification_time(spark, path))
+    if key not in _FILE_SCHEMAS:
+        _FILE_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _FILE_SCHEMAS[key]
+
+
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with an unreadable type."""
 
@@ -45,13 +63,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one table, checking it against its declared schema.
 
-    The footer schema is read once to check the declared columns; the data is
-    then scanned with the declared types, so filters and column pruning reach
-    the Parquet reader.
+    The footer schema is read (once per version of the path) to check the
+    declared columns; the data is then scanned with the declared types, so
+    filters and column pruning reach the Parquet reader.
     """
     declared = schema if schema is not None else RAW_SCHEMAS[name]
     path = table_path(data_dir, name)
-    actual = spark.read.parquet(path).schema
+    actual = file_schema(spark, path)
     check_schema(name, actual, declared)
     declared_names = {f.name for f in declared.fields}
     read_schema = T.StructType(
