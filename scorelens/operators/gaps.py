@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 
 
 def score_gap(df: DataFrame, left: str, right: str, keep: Sequence[str], gap: str = "gap") -> DataFrame:
-    """Rows where both scores exist, with the signed ``left - right``, largest first."""
+    """Rows where both scores exist, with the signed ``left - right`` (unordered)."""
     both = df.where(F.col(left).isNotNull() & F.col(right).isNotNull())
-    return both.select(*keep, (F.col(left) - F.col(right)).alias(gap)).orderBy(F.col(gap).desc())
+    return both.select(*keep, (F.col(left) - F.col(right)).alias(gap))
 
 
 def at_least(df: DataFrame, col: str, threshold: float) -> DataFrame:
-    """Rows with ``col >= threshold`` (one-sided, inclusive), largest first."""
-    return df.where(F.col(col) >= threshold).orderBy(F.col(col).desc())
+    """Rows with ``col >= threshold`` (one-sided, inclusive)."""
+    return df.where(F.col(col) >= threshold)
 
 
 def count_by(df: DataFrame, by: str, alias: str, count_name: str = "count") -> DataFrame:
-    """Rows per value of ``by``, most frequent first."""
-    return (df.groupBy(F.col(by).alias(alias)).agg(F.count(F.lit(1)).alias(count_name))
-            .orderBy(F.col(count_name).desc()))
+    """Rows per value of ``by`` (unordered; jobs sort their final result)."""
+    return df.groupBy(F.col(by).alias(alias)).agg(F.count(F.lit(1)).alias(count_name))
 
 
 def gap_by_category(df: DataFrame, category: str, alias: str, gap: str = "gap", threshold: float | None = None,

@@ -33,7 +33,8 @@ def top_n_with_other(counts: DataFrame, label: str, count: str, n: int = 10, oth
 
     The remainder row is always present (0 when nothing remains) and sits one
     past the last kept row. Its sum is the overall total minus the kept rows'
-    total, from one aggregate over the counts; no join is needed.
+    total, from one aggregate over the counts; no join is needed. Rows are not
+    sorted; order by ``position`` to present them.
     """
     order = [F.col(count).desc(), F.col(label).asc()]
     top = top_k_numbered(counts.select(label, count), order, n, position)
@@ -45,8 +46,7 @@ def top_n_with_other(counts: DataFrame, label: str, count: str, n: int = 10, oth
     rest = stats.select((F.coalesce(F.col("_k"), F.lit(0)) + 1).cast("int").alias(position),
                         F.lit(other).alias(label),
                         (F.coalesce(F.col("_all"), F.lit(0)) - F.coalesce(F.col("_top"), F.lit(0))).alias(count))
-    return (top.select(F.col(position).cast("int"), label, F.col(count).cast("bigint"))
-            .unionByName(rest).orderBy(position))
+    return top.select(F.col(position).cast("int"), label, F.col(count).cast("bigint")).unionByName(rest)
 
 
 def fold_into_buckets(totals: DataFrame, label: str, value: str, kept: DataFrame, other: str = "Other",

@@ -59,22 +59,22 @@ RETURNED_RESULTS = ["directors_by_metascore", "directors_by_imdb", "directors_by
 
 def study_results(catalogue_df: DataFrame, credits_df: DataFrame, directors: DataFrame, genres: DataFrame,
                   tags: DataFrame, tag_map: DataFrame, duo_base_df: DataFrame, gap_df: DataFrame) -> dict[str, DataFrame]:
-    """The sixteen result sets of the score study, from shared inputs."""
+    """The sixteen result sets of the score study, from shared inputs, each in its result order."""
     polar = gaps.polarizing_from(gap_df)
     polar_tags = gaps.polarizing_tags_from(polar, tags, tag_map)
     return {
-        "yearly_coverage": trends.yearly_coverage_from(catalogue_df),
-        "yearly_trends": trends.yearly_trends_from(catalogue_df),
+        "yearly_coverage": trends.yearly_coverage_from(catalogue_df).orderBy("Year"),
+        "yearly_trends": trends.yearly_trends_from(catalogue_df).orderBy("Year"),
         "genre_scores": trends.genre_scores_from(catalogue_df, genres),
         "genre_rated_counts": gaps.genre_rated_counts_from(catalogue_df, genres),
         "duos_by_metascore": people.duos_board_from(duo_base_df, "metascore"),
         "duos_by_imdb": people.duos_board_from(duo_base_df, "imdb"),
         "duos_by_tomatometer": people.duos_board_from(duo_base_df, "tomatometer"),
         "duos_by_audience": people.duos_board_from(duo_base_df, "audience"),
-        "score_gap": gap_df,
+        "score_gap": gap_df.orderBy(F.col("gap").desc()),
         "polarizing_tags": polar_tags,
-        "polarizing_tag_counts": gaps.polarizing_tag_counts_from(polar_tags),
-        "polarizing_genre_counts": gaps.polarizing_genre_counts_from(polar, genres),
+        "polarizing_tag_counts": gaps.polarizing_tag_counts_from(polar_tags).orderBy(F.col("count").desc()),
+        "polarizing_genre_counts": gaps.polarizing_genre_counts_from(polar, genres).orderBy(F.col("Count").desc()),
         "directors_by_metascore": people.directors_board_from(catalogue_df, directors, "metascore"),
         "directors_by_imdb": people.directors_board_from(catalogue_df, directors, "imdb"),
         "directors_by_tomatometer": people.directors_board_from(catalogue_df, directors, "tomatometer"),

@@ -77,30 +77,46 @@ def polarizing_tag_words_from(tag_counts_df: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- the jobs
 
+def _gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_gap_from(catalogue(spark, data_dir))
+
+
+def _polarizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return polarizing_from(_gaps(spark, data_dir))
+
+
+def _polarizing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return polarizing_tags_from(_polarizing(spark, data_dir), read_table(spark, data_dir, "tags"),
+                                read_table(spark, data_dir, "tag_map"))
+
+
+def _polarizing_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return polarizing_genre_counts_from(_polarizing(spark, data_dir), read_table(spark, data_dir, "genres"))
+
+
 def score_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated film's signed IMDb minus Metascore gap, largest first."""
-    return score_gap_from(catalogue(spark, data_dir))
+    return _gaps(spark, data_dir).orderBy(F.col("gap").desc())
 
 
 def polarizing_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Films the audience rates at least 30 points above the critics."""
-    return polarizing_from(score_gap(spark, data_dir))
+    """Films the audience rates at least 30 points above the critics, largest gap first."""
+    return _polarizing(spark, data_dir).orderBy(F.col("gap").desc())
 
 
 def polarizing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polarizing films with the text of each of their tags."""
-    return polarizing_tags_from(polarizing_movies(spark, data_dir), read_table(spark, data_dir, "tags"),
-                                read_table(spark, data_dir, "tag_map"))
+    return _polarizing_tags(spark, data_dir)
 
 
 def polarizing_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each tag text is attached to polarizing films."""
-    return polarizing_tag_counts_from(polarizing_tags(spark, data_dir))
+    """How often each tag text is attached to polarizing films, most frequent first."""
+    return polarizing_tag_counts_from(_polarizing_tags(spark, data_dir)).orderBy(F.col("count").desc())
 
 
 def polarizing_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Polarizing films per genre; a film counts in each of its genres."""
-    return polarizing_genre_counts_from(polarizing_movies(spark, data_dir), read_table(spark, data_dir, "genres"))
+    """Polarizing films per genre, most first; a film counts in each of its genres."""
+    return _polarizing_genre_counts(spark, data_dir).orderBy(F.col("Count").desc())
 
 
 def genre_rated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +127,13 @@ def genre_rated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty films with the largest audience-over-critics gap, numbered."""
     order = [F.col("gap").desc(), F.col("id").asc()]
-    top = top_k_numbered(score_gap(spark, data_dir), order, TOP_GAPS)
+    top = top_k_numbered(_gaps(spark, data_dir), order, TOP_GAPS)
     return top.select(F.col("position").cast("int"), F.col("title").alias("Title"), "imdbRating", "Metascore", "gap")
 
 
 def top_genres_with_other(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten genres with most polarizing films and an 'Other' row for the rest."""
-    return top_genres_with_other_from(polarizing_genre_counts(spark, data_dir))
+    return top_genres_with_other_from(_polarizing_genre_counts(spark, data_dir)).orderBy("position")
 
 
 def collapse_genre_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,18 +152,18 @@ def polarizing_genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polarizing_tag_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of frequent polarizing tags, weighted by tag frequency, for a word cloud."""
-    return polarizing_tag_words_from(polarizing_tag_counts(spark, data_dir))
+    return polarizing_tag_words_from(polarizing_tag_counts_from(_polarizing_tags(spark, data_dir)))
 
 
 def gap_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean gap of all both-rated films per genre, with the polarizing count."""
-    joined = with_links(score_gap(spark, data_dir), read_table(spark, data_dir, "genres"), columns=["genre"])
+    joined = with_links(_gaps(spark, data_dir), read_table(spark, data_dir, "genres"), columns=["genre"])
     return gap_by_category(joined, "genre", "Genre", threshold=POLARIZING_GAP)
 
 
 def gap_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean gap of all both-rated films per tag text, plain and weighted by tag votes."""
-    gaps = score_gap(spark, data_dir).select("id", "gap")
+    gaps = _gaps(spark, data_dir).select("id", "gap")
     tagged = with_links(gaps, read_table(spark, data_dir, "tags"), columns=["tagID", "tagWeight"])
     dictionary = read_table(spark, data_dir, "tag_map").select(F.col("id").alias("_tid"), "value")
     joined = tagged.join(dictionary, tagged["tagID"] == dictionary["_tid"], "inner")
@@ -168,7 +184,7 @@ def country_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def polarizing_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release decade: films rated by both IMDb and the Metascore, how many are
     polarizing, their share in percent and the mean gap."""
-    gaps = score_gap(spark, data_dir).select("id", "gap").join(
+    gaps = _gaps(spark, data_dir).select("id", "gap").join(
         catalogue(spark, data_dir).select("id", "year"), "id")
     decade = (F.col("year") - F.pmod(F.col("year"), F.lit(10))).cast("int")
     return (gaps.groupBy(decade.alias("decade"))
@@ -184,15 +200,14 @@ def critics_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     The polarizing test is one-sided on purpose; this is its mirror image, so
     both kinds of disagreement can be read side by side.
     """
-    gaps = score_gap(spark, data_dir)
-    return gaps.where(F.col("gap") <= -POLARIZING_GAP).orderBy(F.col("gap").asc())
+    return _gaps(spark, data_dir).where(F.col("gap") <= -POLARIZING_GAP).orderBy(F.col("gap").asc())
 
 
 def gap_by_canonical_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean gap per tag after merging dictionary variants that differ only in case,
     spacing or Unicode form, with the number of merged tag ids."""
     from scorelens.functions.text import canonical_text
-    gaps = score_gap(spark, data_dir).select("id", "gap")
+    gaps = _gaps(spark, data_dir).select("id", "gap")
     tagged = with_links(gaps, read_table(spark, data_dir, "tags"), columns=["tagID", "tagWeight"])
     dictionary = read_table(spark, data_dir, "tag_map").select(F.col("id").alias("_tid"),
                                                                canonical_text("value").alias("canonical"))

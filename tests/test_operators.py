@@ -148,7 +148,7 @@ def test_box_summary_whiskers_and_outliers(spark):
 def test_top_n_with_other_fold_and_share(spark):
     counts = spark.createDataFrame([("a", 5), ("b", 3), ("c", 1)], "Genre string, Count long")
     top = top_n_with_other(counts, "Genre", "Count", n=2)
-    assert [(r.position, r.Genre, r.Count) for r in top.collect()] == [(1, "a", 5), (2, "b", 3), (3, "Other", 1)]
+    assert [(r.position, r.Genre, r.Count) for r in top.orderBy("position").collect()] == [(1, "a", 5), (2, "b", 3), (3, "Other", 1)]
     totals = spark.createDataFrame([("a", 50), ("b", 10), ("c", 20), ("d", 20)], "Genre string, count long")
     folded = fold_into_buckets(totals, "Genre", "count", top.select("Genre"), out_value="totalCount")
     assert {r.Genre: r.totalCount for r in folded.collect()} == {"a": 50, "b": 10, "Other": 40}
@@ -158,7 +158,8 @@ def test_top_n_with_other_fold_and_share(spark):
 
 def test_top_n_with_other_is_present_when_nothing_remains(spark):
     counts = spark.createDataFrame([("a", 5)], "Genre string, Count long")
-    rows = [(r.position, r.Genre, r.Count) for r in top_n_with_other(counts, "Genre", "Count", 10).collect()]
+    rows = [(r.position, r.Genre, r.Count) for r in
+            top_n_with_other(counts, "Genre", "Count", 10).orderBy("position").collect()]
     assert rows == [(1, "a", 5), (2, "Other", 0)]
 
 

@@ -40,7 +40,7 @@ def test_leaderboard_matches_brute_force(spark, rows, min_count):
        n=st.integers(1, 6))
 def test_top_n_with_other_matches_brute_force(spark, counts, n):
     df = spark.createDataFrame(list(counts.items()), "Genre string, Count long")
-    got = [(r.position, r.Genre, r.Count) for r in top_n_with_other(df, "Genre", "Count", n).collect()]
+    got = [(r.position, r.Genre, r.Count) for r in top_n_with_other(df, "Genre", "Count", n).orderBy("position").collect()]
     ordered = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
     want = [(i + 1, g, c) for i, (g, c) in enumerate(ordered[:n])]
     want.append((len(want) + 1, "Other", sum(c for _, c in ordered[n:])))
