@@ -58,3 +58,12 @@ def test_first_row_per_film_is_limited_before_the_shuffle(spark, sf_small):
 def test_current_ratings_use_hash_aggregation(spark, sf_small):
     plan = _plan(ratings.current_ratings(spark, sf_small))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("name", ["polarizing_tag_words", "polarizing_genre_share", "collapse_genre_totals",
+                                  "gap_by_genre", "gap_by_tag", "yearly_scores_long", "difference_histogram"])
+def test_no_sort_inside_a_plan(spark, sf_small, name):
+    from scorelens.plans import agreement, gaps, trends
+    module = next(m for m in (gaps, trends, agreement) if hasattr(m, name))
+    plan = _plan(getattr(module, name)(spark, sf_small))
+    assert "rangepartitioning" not in plan
