@@ -3,7 +3,6 @@ text, and the whole score study written as the report's result folders."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from scorelens.plans import gaps, people, trends
 from scorelens.plans.catalogue import CATALOGUE_CTE_SQL, catalogue, credits
 from scorelens.schemas import CATALOGUE_SCHEMA, RAW_SCHEMAS, STUDY_TABLES
-from scorelens.session import run_dir
+from scorelens.session import run_concurrently, run_dir
 from scorelens.sources.tables import read_table
 from scorelens.sources.text import read_delimited, read_jsonl, write_jsonl, write_tsv
 
@@ -40,16 +39,6 @@ def tsv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delimited(spark, path, CATALOGUE_SCHEMA)
 
 
-CONCURRENT_WRITES = 4
-
-
-def run_concurrently(tasks, workers: int = CONCURRENT_WRITES) -> None:
-    """Run independent write jobs from a few driver threads so small jobs overlap."""
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        for future in [pool.submit(t) for t in tasks]:
-            future.result()
-
-
 WRITTEN_RESULTS = ["yearly_coverage", "yearly_trends", "genre_scores", "genre_rated_counts", "duos_by_metascore",
                    "duos_by_imdb", "duos_by_tomatometer", "duos_by_audience", "score_gap", "polarizing_tags",
                    "polarizing_tag_counts", "polarizing_genre_counts"]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelens.schemas import RAW_SCHEMAS
+from scorelens.session import run_concurrently
 from scorelens.sources.text import read_lines, reject_lines, table_files
 
 TRUNCATED = r"\.\.\."
@@ -48,10 +49,9 @@ def ingest_raw_dump(spark: SparkSession, raw_dir: str, out_dir: str, suffix: str
     Returns one row per table: table; lines, the data lines read; rejected,
     lines set aside before parsing; rows, the rows written (read back).
     """
-    parts = []
-    for table, path in table_files(raw_dir, suffix).items():
-        if table not in RAW_SCHEMAS:
-            continue
+    tables = {t: p for t, p in table_files(raw_dir, suffix).items() if t in RAW_SCHEMAS}
+
+    def convert(table: str, path: str) -> DataFrame:
         lines = read_lines(spark, path, encoding)
         header = lines.first().value.split(sep)
         data = lines.where(F.col("value") != F.lit(sep.join(header)))
@@ -62,8 +62,9 @@ def ingest_raw_dump(spark: SparkSession, raw_dir: str, out_dir: str, suffix: str
                   .unionByName(rejected.select(F.lit(0).alias("l"), F.lit(1).alias("j"), F.lit(0).alias("w")))
                   .unionByName(spark.read.parquet(target).select(F.lit(0).alias("l"), F.lit(0).alias("j"),
                                                                  F.lit(1).alias("w"))))
-        parts.append(counts.agg(F.sum("l").alias("lines"), F.sum("j").alias("rejected"), F.sum("w").alias("rows"))
-                     .select(F.lit(table).alias("table"),
-                             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                               for c in ("lines", "rejected", "rows")]))
+        return (counts.agg(F.sum("l").alias("lines"), F.sum("j").alias("rejected"), F.sum("w").alias("rows"))
+                .select(F.lit(table).alias("table"),
+                        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("lines", "rejected", "rows")]))
+
+    parts = run_concurrently([lambda t=t, p=p: convert(t, p) for t, p in tables.items()])
     return reduce(DataFrame.unionByName, parts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/scorelens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks, workers: int = 4) -> list:
+    """Run independent Spark jobs from a few driver threads so that small jobs overlap;
+    returns their results in order and re-raises the first failure."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
