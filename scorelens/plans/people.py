@@ -263,7 +263,8 @@ def _top_duos_sql(system: str) -> str:
     alias = BOARDS[system][2]
     return f"""WITH board AS ({_duos_sql(system)})
 SELECT CAST(row_number() OVER (ORDER BY {alias} DESC, directorName, actorName) AS INTEGER) AS position,
-       directorName AS Director, actorName AS Actor, round_even({alias}, 2) AS score, count AS n_movies
+       directorName AS Director, actorName AS Actor,
+       CAST(round_even(CAST({alias} AS DECIMAL(38, 10)), 2) AS DOUBLE) AS score, count AS n_movies
 FROM board ORDER BY {alias} DESC, directorName, actorName LIMIT 20"""
 
 
