@@ -57,3 +57,59 @@ def test_keep_first_matches_brute_force(spark, rows):
     for i, k in rows:
         firsts[k] = min(i, firsts.get(k, i))
     assert got == sorted(firsts.values())
+
+
+values_st = st.lists(st.tuples(st.sampled_from(["g1", "g2"]), st.integers(-50, 150).map(float)), min_size=1,
+                     max_size=40)
+
+
+@SETTINGS
+@given(rows=values_st)
+def test_box_summary_matches_numpy(spark, rows):
+    import numpy as np
+
+    from scorelens.operators.distribution import box_summary
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in box_summary(df, ["g"], "v").collect()}
+    for g in {r[0] for r in rows}:
+        vals = np.array(sorted(v for k, v in rows if k == g))
+        q1, med, q3 = np.percentile(vals, [25, 50, 75])
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        inside = vals[(vals >= lo) & (vals <= hi)]
+        r = got[g]
+        assert r.n == len(vals) and r.n_outliers == len(vals) - len(inside)
+        for a, b in ((r.q1, q1), (r.median, med), (r.q3, q3), (r.low, inside.min()), (r.high, inside.max())):
+            assert math.isclose(a, b, abs_tol=1e-9)
+
+
+@SETTINGS
+@given(values=st.lists(st.integers(-100, 100).map(float), max_size=30))
+def test_density_matches_direct_sum(spark, values):
+    from scorelens.operators.distribution import gaussian_density
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    got = {r.x: r.density for r in gaussian_density(df, "d", -10, 10, 5.0).collect()}
+    for x in range(-10, 11):
+        if not values:
+            assert got[float(x)] is None
+            continue
+        want = sum(math.exp(-((x - d) / 5.0) ** 2 / 2) / math.sqrt(2 * math.pi) for d in values) / (5.0 * len(values))
+        assert math.isclose(got[float(x)], want, rel_tol=1e-9, abs_tol=1e-15)
+
+
+@SETTINGS
+@given(rows=values_st)
+def test_percentile_ranks_and_histogram_match_brute_force(spark, rows):
+    from scorelens.operators.distribution import histogram, percentile_ranks
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r.g, r.v): r.pct for r in percentile_ranks(df, "g", "v").collect()}
+    for (g, v), pct in got.items():
+        vals = [x for k, x in rows if k == g]
+        n = len(vals)
+        want = 0.0 if n == 1 else sum(1 for x in vals if x < v) / (n - 1)
+        assert math.isclose(pct, want, abs_tol=1e-12)
+    bins = {(r.g, r.bin_start): r["count"] for r in histogram(df, ["g"], "v", 10.0).collect()}
+    want_bins = {}
+    for g, v in rows:
+        key = (g, math.floor(v / 10) * 10.0)
+        want_bins[key] = want_bins.get(key, 0) + 1
+    assert bins == want_bins
