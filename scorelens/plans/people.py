@@ -322,3 +322,21 @@ def collaboration_components_from(duo_base_df: DataFrame) -> DataFrame:
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's circle of collaboration (smallest id in it) and the circle's size."""
     return collaboration_components_from(_duo_base(spark, data_dir))
+
+
+def component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per circle of collaboration: its people, the catalogue films its directors made with
+    their top-billed cast, and those films' mean Metascore and IMDb score (each film once)."""
+    base = _duo_base(spark, data_dir)
+    circles = collaboration_components_from(base)
+    films = (base.where(F.col("directorID").isNotNull())
+             .select(F.col("directorID").alias("person_id"), "id", "Metascore", "imdbRating").distinct()
+             .join(circles.select("person_id", "component"), "person_id")
+             .select("component", "id", "Metascore", "imdbRating").distinct())
+    per_circle = films.groupBy("component").agg(
+        F.count(F.lit(1)).alias("films"), F.avg("Metascore").alias("Metascore"),
+        F.avg("imdbRating").alias("imdbRating"))
+    sizes = circles.select("component", "size").distinct()
+    return sizes.join(per_circle, "component", "left").select(
+        "component", F.col("size").alias("people"), F.coalesce("films", F.lit(0)).alias("films"),
+        "Metascore", "imdbRating")

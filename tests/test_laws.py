@@ -1,5 +1,7 @@
 """Laws the results keep: multiset splits, preserved totals and complete histograms."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from scorelens.plans import agreement, catalogue, gaps
@@ -93,3 +95,41 @@ def test_collaboration_circles_match_union_find(spark, odd_dir):
     size = Counter(comp.values())
     got = {r.person_id: (r.component, r["size"]) for r in people.collaboration_components(spark, odd_dir).collect()}
     assert got == {p: (c, size[c]) for p, c in comp.items()}
+
+
+def test_component_scores_match_union_find(spark, odd_dir):
+    from collections import defaultdict
+
+    from scorelens.plans import people
+    from tests.compare import duck
+    rows = duck(odd_dir).execute(people.DUO_BASE_SQL).fetchall()
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for r in rows:
+        for p in (r[1], r[3]):
+            if p is not None:
+                parent.setdefault(p, p)
+    for r in rows:
+        if r[1] is not None and r[3] is not None:
+            a, b = find(r[1]), find(r[3])
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    people_of, films_of = defaultdict(set), defaultdict(dict)
+    for p in parent:
+        people_of[find(p)].add(p)
+    for r in rows:
+        if r[1] is not None:
+            films_of[find(r[1])][r[0]] = (r[7], r[6])
+    got = {r.component: r for r in people.component_scores(spark, odd_dir).collect()}
+    assert set(got) == set(people_of)
+    for comp, members in people_of.items():
+        films = films_of.get(comp, {})
+        r = got[comp]
+        assert r.people == len(members) and r.films == len(films)
+        metas = [m for m, _ in films.values() if m is not None]
+        assert (r.Metascore is None and not metas) or math.isclose(r.Metascore, sum(metas) / len(metas))
