@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scorelens.operators.joins import pair_credits, with_links
 from scorelens.operators.rank import leaderboard, top_k_numbered
 from scorelens.plans.catalogue import CATALOGUE_CTE_SQL, catalogue, credits
+from scorelens.session import shared_dir
 from scorelens.sources.tables import read_table
 
 MIN_ROWS = 3
@@ -326,8 +327,12 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per circle of collaboration: its people, the catalogue films its directors made with
-    their top-billed cast, and those films' mean Metascore and IMDb score (each film once)."""
-    base = _duo_base(spark, data_dir)
+    their top-billed cast, and those films' mean Metascore and IMDb score (each film once).
+
+    The duo base feeds both the graph and the film table, so it is checkpointed once.
+    """
+    shared_dir(spark)
+    base = _duo_base(spark, data_dir).checkpoint()
     circles = collaboration_components_from(base)
     films = (base.where(F.col("directorID").isNotNull())
              .select(F.col("directorID").alias("person_id"), "id", "Metascore", "imdbRating").distinct()
