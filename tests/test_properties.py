@@ -113,3 +113,29 @@ def test_percentile_ranks_and_histogram_match_brute_force(spark, rows):
         key = (g, math.floor(v / 10) * 10.0)
         want_bins[key] = want_bins.get(key, 0) + 1
     assert bins == want_bins
+
+
+ratings_st = st.lists(st.tuples(st.integers(1, 3), st.integers(1, 3),
+                                st.one_of(st.none(), st.sampled_from([0.5, 1.0, 3.5, 5.0])),
+                                st.integers(0, 4)), max_size=40)
+
+
+@SETTINGS
+@given(rows=ratings_st)
+def test_latest_versions_match_brute_force(spark, rows):
+    import datetime as dt
+
+    from scorelens.operators.ratings import latest_versions
+    base = dt.datetime(2000, 1, 1)
+    data = [(u, m, r, base + dt.timedelta(days=t)) for u, m, r, t in rows]
+    df = spark.createDataFrame(data, "userID long, movieID long, rating double, rated_at timestamp")
+    got = {(r.userID, r.movieID): (r.rating, r.rated_at, r.versions) for r in latest_versions(df).collect()}
+    want = {}
+    for u, m, r, t in data:
+        if r is None:
+            continue
+        want.setdefault((u, m), set()).add((t, r))
+    assert set(got) == set(want)
+    for key, versions in want.items():
+        t, r = max(versions)
+        assert got[key] == (r, t, len(versions))
