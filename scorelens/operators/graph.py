@@ -2,9 +2,10 @@
 
 Alternates the large-star and small-star steps of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014). Each step is a
-grouped minimum and a join on the node key; the number of rounds grows with
-the logarithm of the component size, not with its diameter. When the edge set
-stops changing, every component is a star around its smallest node.
+grouped minimum and a join on the node key; the paper bounds the number of
+rounds by O(log^2 n) in the number of nodes, independent of the graph's
+diameter. When the edge set stops changing, every component is a star around
+its smallest node.
 """
 
 from __future__ import annotations
