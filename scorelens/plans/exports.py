@@ -13,20 +13,20 @@ from scorelens.plans.catalogue import CATALOGUE_CTE_SQL, catalogue, credits
 from scorelens.schemas import CATALOGUE_SCHEMA, RAW_SCHEMAS, STUDY_TABLES
 from scorelens.session import run_concurrently, run_dir
 from scorelens.sources.tables import read_table
-from scorelens.sources.text import read_delimited, read_jsonl, write_jsonl, write_tsv
+from scorelens.sources.text import read_delimited, write_jsonl, write_tsv
 
 
 def export_tables_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every raw table as JSON Lines (nulls kept) and report the records written.
 
-    The counts are read back from the written folders.
+    The counts are the lines read back from the written folders (one record per line).
     """
     out = run_dir(spark, "jsonl")
     tables = {name: read_table(spark, data_dir, name) for name in STUDY_TABLES}
     run_concurrently([lambda n=n, df=df: write_jsonl(df, f"{out}/{n}") for n, df in tables.items()])
     parts = []
     for name, df in tables.items():
-        back = read_jsonl(spark, f"{out}/{name}", df.schema)
+        back = spark.read.text(f"{out}/{name}")
         parts.append(back.agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table"), "rows", F.lit(len(df.columns)).alias("columns")))
     return reduce(DataFrame.unionByName, parts)
