@@ -29,14 +29,17 @@ MIN_TAG_COUNT = 3
 # ------------------------------------------------------------ DataFrame steps
 
 def score_gap_from(catalogue_df: DataFrame) -> DataFrame:
+    """Films rated by both IMDb and the Metascore with their signed gap (unordered)."""
     return gap_rows(catalogue_df, "imdbRating", "Metascore", ["id", "title", "imdbRating", "Metascore"])
 
 
 def polarizing_from(gap_df: DataFrame) -> DataFrame:
+    """Gap rows the audience rates at least 30 points above the critics (unordered)."""
     return at_least(gap_df, "gap", POLARIZING_GAP)
 
 
 def polarizing_tags_from(polarizing_df: DataFrame, tags: DataFrame, tag_map: DataFrame) -> DataFrame:
+    """Polarizing films joined through the tag bridge to the tag text; untagged films drop out."""
     tagged = with_links(polarizing_df, tags, columns=["tagID", "tagWeight"])
     dictionary = tag_map.select(F.col("id").alias("_tid"), "value")
     return (tagged.join(dictionary, tagged["tagID"] == dictionary["_tid"], "inner").drop("_tid")
@@ -44,33 +47,40 @@ def polarizing_tags_from(polarizing_df: DataFrame, tags: DataFrame, tag_map: Dat
 
 
 def polarizing_tag_counts_from(polarizing_tags_df: DataFrame) -> DataFrame:
+    """(tag, count) per exact tag text (unordered)."""
     return count_by(polarizing_tags_df, "value", "tag")
 
 
 def polarizing_genre_counts_from(polarizing_df: DataFrame, genres: DataFrame) -> DataFrame:
+    """(Genre, Count) per genre link of polarizing films (unordered)."""
     joined = with_links(polarizing_df.select("id"), genres, columns=["genre"])
     return count_by(joined, "genre", "Genre", "Count")
 
 
 def genre_rated_counts_from(catalogue_df: DataFrame, genres: DataFrame) -> DataFrame:
+    """(Genre, count) of genre links of films rated by both IMDb and the Metascore."""
     rated = catalogue_df.where(F.col("imdbRating").isNotNull() & F.col("Metascore").isNotNull()).select("id")
     joined = with_links(rated, genres, columns=["genre"])
     return joined.groupBy(F.col("genre").alias("Genre")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def top_genres_with_other_from(genre_counts_df: DataFrame) -> DataFrame:
+    """The ten largest genres plus 'Other', numbered (unordered rows)."""
     return top_n_with_other(genre_counts_df, "Genre", "Count", TOP_GENRES)
 
 
 def collapse_genre_totals_from(rated_counts_df: DataFrame, top_df: DataFrame) -> DataFrame:
+    """Rated totals per kept genre, with every other genre summed into 'Other'."""
     return fold_into_buckets(rated_counts_df, "Genre", "count", top_df.select("Genre"), out_value="totalCount")
 
 
 def polarizing_genre_share_from(top_df: DataFrame, totals_df: DataFrame) -> DataFrame:
+    """Share of both-rated films that are polarizing, per kept genre and 'Other'."""
     return share(top_df.select("Genre", "Count"), totals_df, "Genre", "Count", "totalCount")
 
 
 def polarizing_tag_words_from(tag_counts_df: DataFrame) -> DataFrame:
+    """Words of tags seen at least three times, weighted by the tag's count."""
     frequent = tag_counts_df.where(F.col("count") >= MIN_TAG_COUNT)
     return weighted_word_counts(frequent, "tag", "count", words, TAG_STOP_WORDS)
 
