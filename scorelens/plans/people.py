@@ -40,12 +40,14 @@ def _keep(system: str) -> Column:
 
 
 def directors_board_from(catalogue_df: DataFrame, directors: DataFrame, system: str) -> DataFrame:
+    """Directors grouped by name, ranked by their films' mean score under ``system``."""
     joined = with_links(catalogue_df.select("id", *_SCORE_COLUMNS), directors, columns=["directorName"])
     _, score, alias = BOARDS[system]
     return leaderboard(joined, ["directorName"], ["directorName"], _keep(system), score, alias, MIN_ROWS)
 
 
 def actors_board_from(catalogue_df: DataFrame, credits_df: DataFrame, system: str) -> DataFrame:
+    """Actors grouped by id (any billing), ranked by their films' mean score under ``system``."""
     joined = with_links(catalogue_df.select("id", *_SCORE_COLUMNS), credits_df,
                         columns=["actorID", "actorName"])
     _, score, alias = BOARDS[system]
@@ -62,6 +64,7 @@ def duo_base_from(catalogue_df: DataFrame, credits_df: DataFrame, directors: Dat
 
 
 def duos_board_from(duo_base_df: DataFrame, system: str) -> DataFrame:
+    """Director/actor id pairs ranked by their joint films' mean score under ``system``."""
     _, score, alias = BOARDS[system]
     return leaderboard(duo_base_df, ["directorID", "actorID"], ["directorName", "actorName"],
                        _keep(system), score, alias, MIN_ROWS)
