@@ -62,8 +62,10 @@ def fetch_responses(plan: DataFrame, fetch: Callable[[str], str | None], partiti
                     key: str = "title_key") -> DataFrame:
     """Call ``fetch(key) -> body`` once per planned key, spread over ``partitions`` tasks.
 
-    ``fetch`` must be idempotent: a retried task may call it again. A raised
-    error is stored as an error body so that the key is retried on a later run.
+    ``fetch`` must be idempotent: a retried task may call it again, and it must
+    be importable on the workers or defined as a closure (pickled by value). A
+    raised error is stored as an error body so that the key is retried on a
+    later run.
     """
     def run(batches):
         for pdf in batches:

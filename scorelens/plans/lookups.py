@@ -83,7 +83,8 @@ def refresh_title_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def http_fetcher(base_url: str, timeout: float = 10.0):
-    """A fetch function that GETs ``base_url`` with ``i=<key>`` and returns the body text."""
+    """A fetch function that GETs ``base_url`` with ``i=<key>`` and returns the body text
+    (a closure, so it travels to the Python workers by value)."""
     def fetch(key: str) -> str:
         url = f"{base_url}{'&' if '?' in base_url else '?'}{urllib.parse.urlencode({'i': key})}"
         with urllib.request.urlopen(url, timeout=timeout) as resp:
@@ -91,9 +92,16 @@ def http_fetcher(base_url: str, timeout: float = 10.0):
     return fetch
 
 
-def unconfigured_fetcher(key: str) -> str:
-    """Answer every key with an error body: no service address was given."""
-    return json.dumps({"Response": "False", "Error": "no title score service configured"})
+def unconfigured_fetcher():
+    """A fetch function that answers every key with an error body: no service address was given.
+
+    Built as a closure so that it travels to the Python workers by value.
+    """
+    body = json.dumps({"Response": "False", "Error": "no title score service configured"})
+
+    def fetch(key: str) -> str:
+        return body
+    return fetch
 
 
 def fetch_title_scores_into(spark: SparkSession, data_dir: str, cache_dir: str, fetch,
@@ -109,7 +117,7 @@ def fetch_title_scores(spark: SparkSession, data_dir: str, base_url: str | None
     """Call the title score service for every planned key and append the answers, errors
     included, to a response cache in the shared folder. Without ``base_url`` every key is
     answered with an error body, so the keys stay planned for the next run."""
-    fetch = http_fetcher(base_url) if base_url else unconfigured_fetcher
+    fetch = http_fetcher(base_url) if base_url else unconfigured_fetcher()
     return fetch_title_scores_into(spark, data_dir, run_dir(spark, "title_cache"), fetch)
 
 
