@@ -152,3 +152,11 @@ def test_ingest_raw_dump_sets_aside_broken_cast_lines(spark, scratch):
     assert report == {"actors": (3, 1, 2), "tag_map": (1, 0, 1)}
     actors = sorted(rows_of_spark(spark.read.parquet(f"{scratch}/out/actors.parquet")), key=lambda r: r[0])
     assert actors == [(1, "ann", "Ann Lee", 1), (2, "zoe", "Zoé", None)]
+
+
+def test_default_fetchers_travel_by_value():
+    # closures are pickled with their code, so Python workers need not import this package
+    assert "<locals>" in lookups.unconfigured_fetcher().__qualname__
+    assert "<locals>" in lookups.http_fetcher("http://localhost.invalid/").__qualname__
+    body = json.loads(lookups.unconfigured_fetcher()("tt0000001"))
+    assert "Error" in body
