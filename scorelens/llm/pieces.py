@@ -58,6 +58,11 @@ class PieceTable:
     spelled: np.ndarray   # bytes of all pieces joined, and where each begins
     spelled_at: np.ndarray
 
+    def __post_init__(self):
+        self.likely = np.zeros(1 << 22, bool)  # most substrings are no piece: one look tells, without a search
+        self.likely[self.keys >> np.uint64(42)] = True
+        self.known_pairs, self.known_answers = np.full(1 << 20, -1), np.zeros(1 << 20, bool)
+
     @classmethod
     def load(cls, model: bytes) -> PieceTable:
         import sentencepiece
@@ -99,6 +104,19 @@ class PieceTable:
         return self.runs[16] * (whole // 16) + self.runs[count - whole]
 
     def follows(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """``_follows`` with a table of fixed size that remembers recent answers."""
+        pair = a * len(self.rank) + b
+        slot = (mixed(pair) >> np.uint64(44)).astype(np.int64)
+        out, new = self.known_answers[slot], np.flatnonzero(self.known_pairs[slot] != pair)
+        if len(new):
+            _, at, back = np.unique(pair[new], return_index=True, return_inverse=True)
+            answers = self._follows(a[new[at]], b[new[at]])
+            out[new] = answers[back]
+            # Written in one order, so that a slot's pair and answer belong together.
+            self.known_pairs[slot[new[at]]], self.known_answers[slot[new[at]]] = pair[new[at]], answers
+        return out
+
+    def _follows(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging the characters of a and b together leaves exactly a and b.
 
         Takes the merges of both back, latest first, and looks for a merge across
@@ -132,8 +150,10 @@ class PieceTable:
         for end in range(1, length + 1):
             widths = np.arange(1, min(self.widest, end) + 1)
             hashes = totals[:, end, None] - totals[:, end - widths] * powers[widths - 1]
-            at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-            piece = np.where(self.keys[at] == hashes, self.key_ids[at], -1)
+            piece = np.full(hashes.shape, -1)
+            row, col = np.nonzero(self.likely[hashes >> np.uint64(42)])
+            at = np.minimum(np.searchsorted(self.keys, hashes[row, col]), len(self.keys) - 1)
+            piece[row, col] = np.where(self.keys[at] == hashes[row, col], self.key_ids[at], -1)
             piece[:, 0] = np.where(piece[:, 0] < 0, unknown, piece[:, 0])
             before = last[:, end - widths]
             score = (piece >= 0).astype(np.int8)
@@ -153,7 +173,11 @@ class PieceTable:
         """Ids of each string as it stands, without an added leading space."""
         units: list[tuple[int, int, str]] = []
         for number, word in enumerate(words):
-            for spaces, rest in _RUNS.findall(word.replace(" ", SPACE)):
+            word = word.replace(" ", SPACE)
+            if SPACE not in word[1:]:
+                units.append((number, 0, word))
+                continue
+            for spaces, rest in _RUNS.findall(word):
                 if spaces or rest:
                     units.append((number, max(0, len(spaces) - 1) if rest else len(spaces), (spaces[:1] + rest) if rest else ""))
         out: list[list[int]] = [[] for _ in words]
@@ -171,7 +195,10 @@ class PieceTable:
                         j for i, c in zip(ids, units[r][2]) if i >= 0 for j in ([i] if i != unknown else self.byte_ids[list(c.encode())].tolist())]
         alone = self.runs[1]
         for (number, spaces, _), ids in zip(units, coded):
-            if spaces and ids[:1] == alone:  # a space that no word took joins the run before it
+            if not spaces:
+                out[number] += ids
+                continue
+            if ids[:1] == alone:  # a space that no word took joins the run before it
                 spaces, ids = spaces + 1, ids[1:]
             out[number] += self.spaces(spaces) + ids
         return out
@@ -210,11 +237,11 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
     ids. A text that holds the piece marker U+2581 itself decodes with a space
     in its place and reports false. Other columns don't take part.
     """
-    pieces = docs.sparkSession.sparkContext.broadcast(PieceTable.load(model))
+    pieces = PieceTable.load(model)
     kind = dict(docs.dtypes)[key]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, powers, table_ = WordCodes(pieces.value.encode), Powers(), pieces.value
+        codes, powers = WordCodes(pieces.encode), Powers()
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 full = np.diff(offsets) > 0
@@ -222,7 +249,7 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
                 starts, ends, words = _space_spans(spaced, at)
                 ids, lengths = codes(spaced, starts, ends, span_hash(prefix_hash(spaced, powers), starts, ends, powers))
                 bounds = np.concatenate(([0], np.cumsum(lengths)))[words]
-                back, back_at = table_.decode(ids, bounds)
+                back, back_at = pieces.decode(ids, bounds)
                 raw, decoded = data.tobytes(), back.tobytes()
                 same = [raw[a:b] == decoded[c:d] for a, b, c, d in zip(offsets[:-1].tolist(), offsets[1:].tolist(), back_at[:-1].tolist(), back_at[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([
@@ -236,7 +263,7 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
 
 def decode_ids(rows: DataFrame, model: bytes, ids: str = "ids", text: str = "text") -> DataFrame:
     """Replace the column of ids by the text they spell; null ids give an empty text."""
-    pieces = rows.sparkSession.sparkContext.broadcast(PieceTable.load(model))
+    pieces = PieceTable.load(model)
     others = [c for c in rows.columns if c != ids]
     schema = rows.select(*others).schema.add(text, "string")
 
@@ -244,7 +271,7 @@ def decode_ids(rows: DataFrame, model: bytes, ids: str = "ids", text: str = "tex
         for batch in batches:
             lists = batch.column(len(others)).to_pylist()
             flat = np.array([i for x in lists for i in x or ()], np.int64)
-            data, at = pieces.value.decode(flat, np.cumsum([0, *(len(x or ()) for x in lists)]))
+            data, at = pieces.decode(flat, np.cumsum([0, *(len(x or ()) for x in lists)]))
             raw = data.tobytes()
             texts = pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1].tolist(), at[1:].tolist())], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(others)], texts], [*others, text])
