@@ -27,14 +27,12 @@ STEP = 16  # a passage is two steps of words, and the next one begins a step lat
 RANK = 256
 ITEMS = 1000  # benchmark items searched for at once
 SPLITS = byte_set(bytes(b for b in range(128) if not chr(b).isalnum()))
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words without case and punctuation, and where each text's words begin."""
+    """Hashes of the words between punctuation and spaces, and where each text's words begin."""
     starts, ends, bounds = word_spans(data, offsets, SPLITS)
-    return span_hash(prefix_hash(_LOWER[data], powers), starts, ends, powers), bounds
+    return span_hash(prefix_hash(data, powers), starts, ends, powers), bounds
 
 
 @dataclass
@@ -59,7 +57,7 @@ class Items:
         answers = hashed([re.split(r"[.?!\n]\s+", t.strip())[-1] for _, t in rows])
         terms, items = np.unique(np.concatenate([np.unique(w) for w in words]), return_counts=True)
         # Words of many items tell nothing apart, unless there are few items.
-        return cls([i for i, _ in rows], words, answers, terms[items <= max(3, len(rows) // 20)])
+        return cls([i for i, _ in rows], words, answers, terms[items <= max(2, len(rows) // 100)])
 
     def find(self, words: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the words that are terms, and which terms."""
@@ -74,17 +72,22 @@ class Items:
         return table_
 
 
-def _steps(at: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Number of the step that each word is in; steps of different texts are never neighbours."""
+def _steps(at: np.ndarray, term: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different terms of each step, in order; steps of different texts are never neighbours."""
     owner = np.searchsorted(bounds, at, "right") - 1
     base = np.concatenate(([0], np.cumsum(np.diff(bounds) // STEP + 3)))
-    return base[owner] + 1 + (at - bounds[owner]) // STEP
+    pairs = np.unique(((base[owner] + 1 + (at - bounds[owner]) // STEP) << 32) | term)
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _passages(steps: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sum the values of each passage; passage p is made of steps p and p + 1."""
     new = np.flatnonzero(np.append(True, steps[1:] != steps[:-1]))
-    sums, having = np.add.reduceat(values, new, axis=0), steps[new]
+    counts, having = np.diff(np.append(new, len(steps))), steps[new]
+    sums = values[new]
+    for k in range(1, int(counts.max())):  # a step has few words, so few rounds add up all of them
+        more = np.flatnonzero(counts > k)
+        sums[more] += values[new[more] + k]
     passages = np.unique(np.concatenate((having - 1, having)))
     out = np.zeros((len(passages), values.shape[1]), values.dtype)
     out[np.searchsorted(passages, having)] += sums
@@ -104,21 +107,20 @@ def latent_terms(docs: DataFrame, items: Items, rank: int = RANK) -> np.ndarray:
     random = np.random.default_rng(11).standard_normal((n, rank)).astype(np.float32)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, product, found, steps = Powers(), np.zeros((n, rank)), np.zeros(n), 0
+        powers, product, found, steps = Powers(), np.zeros((rank, n)), np.zeros(n), 0
         for batch in batches:
             for _, data, offsets in text_slices(batch, "text"):
                 words, bounds = word_hashes(data, offsets, powers)
                 steps += int((-(-np.diff(bounds) // STEP)).sum())
                 at, term = items.find(words, likely)
                 if len(at):
-                    step = _steps(at, bounds)
+                    step, term = _steps(at, term, bounds)
                     passages, sums = _passages(step, random[term])
                     both = sums[np.searchsorted(passages, step)] + sums[np.searchsorted(passages, step - 1)]
-                    order = np.argsort(term, kind="stable")
-                    new = np.flatnonzero(np.append(True, np.diff(term[order]) > 0))
-                    product[term[order][new]] += np.add.reduceat(both[order], new, axis=0)
-                    found += np.bincount(np.unique(step * n + term) % n, minlength=n)
-        yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId() % 64], pa.int32()), "sums": [np.column_stack((product, found, np.full(n, steps))).tobytes()]})
+                    for place, column in enumerate(np.ascontiguousarray(both.T)):
+                        product[place] += np.bincount(term, column, n)
+                    found += np.bincount(term, minlength=n)
+        yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId() % 64], pa.int32()), "sums": [np.column_stack((product.T, found, np.full(n, steps))).tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -164,8 +166,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, nearness: float = 0.5, sam
     ``same``, or ``reworded`` with the same share of the item's last sentence, the
     answer. Null and empty texts hold nothing; items without words are skipped.
     """
-    given = docs.select(row_key(key, text).alias("row"), F.col(key).cast("long").alias("key"), text_or_empty(text).alias("text"))
-    asked = benchmark.select(F.col(item).cast("long").alias("item"), F.col(item_text).alias("text")).where(r"text rlike '[\\p{L}\\p{N}]'").distinct()
+    given = docs.select(row_key(key, text).alias("row"), F.col(key).cast("long").alias("key"), F.lower(text_or_empty(text)).alias("text"))
+    asked = benchmark.select(F.col(item).cast("long").alias("item"), F.lower(item_text).alias("text")).where(r"text rlike '[\\p{L}\\p{N}]'").distinct()
     blocks, out = -(-asked.count() // ITEMS), None
     for block in range(blocks):
         rows = asked.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
@@ -179,7 +181,8 @@ def _search(given: DataFrame, items: Items, nearness: float, same: float, reword
     terms, likely = latent_terms(given, items), items.likely()
     found = [items.find(w, likely)[1] for w in items.words]
     wanted = np.array([terms[t].sum(0) for t in found])
-    wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)
+    weight = np.maximum(np.linalg.norm(wanted, axis=1), 1e-9)
+    wanted /= weight[:, None]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
@@ -189,10 +192,12 @@ def _search(given: DataFrame, items: Items, nearness: float, same: float, reword
                 at, term = items.find(words, likely)
                 if not len(at):
                     continue
-                step = _steps(at, bounds)
+                step, term = _steps(at, term, bounds)
                 passages, vectors = _passages(step, terms[term])
-                cosine = vectors @ wanted.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-                near, which = np.nonzero(cosine >= nearness)
+                along = vectors @ wanted.T
+                cosine = along / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+                # A passage is shorter than a long item, but it must carry a good part of its weight.
+                near, which = np.nonzero((cosine >= nearness) & (along >= 0.3 * weight))
                 base = np.concatenate(([0], np.cumsum(np.diff(bounds) // STEP + 3)))
                 owner = np.searchsorted(base, passages[near] + 1, "right") - 1
                 best: dict[tuple[int, int], tuple[float, float]] = {}
@@ -200,6 +205,8 @@ def _search(given: DataFrame, items: Items, nearness: float, same: float, reword
                     size = len(items.words[i])
                     middle = int(bounds[d] + (passages[p] - base[d] - 1) * STEP)
                     near_by = words[max(int(bounds[d]), middle - size):min(int(bounds[d + 1]), middle + 2 * STEP + size)]
+                    if np.isin(items.words[i], near_by).mean() < min(same, reworded):
+                        continue
                     share = common_words(items.words[i], near_by) / size
                     answer = items.answers[i]
                     if share >= same or share >= reworded and common_words(answer, near_by) >= same * len(answer):
