@@ -106,6 +106,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").select("a", "b", "runs_a", "runs_b").mapInArrow(compare, "a long, b long")
 
 
+def _bucket_pairs(members: DataFrame) -> DataFrame:
+    """Pairs worth verifying from (bucket, words, meets, size): all of a small bucket, and in a larger one each text
+    with the one that meets the most others."""
+    small, large = (members.where(c).select("bucket", "words", "meets") for c in (F.col("size") <= SMALL_BUCKET, F.col("size") > SMALL_BUCKET))
+    every = small.join(small.select("bucket", F.col("words").alias("other")), "bucket").where("words < other")
+    hubs = large.groupBy("bucket").agg(F.max(F.struct("meets", "words")).alias("hub")).select("bucket", F.col("hub.words").alias("other"))
+    star = large.join(hubs, "bucket").where("words != other")
+    return every.union(star).select(*_pair("words", "other")).distinct()
+
+
 def _pair(one: str, other: str):
     return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
 
@@ -114,8 +124,9 @@ def _grouped(docs: DataFrame, similarity: float, key: str, text: str) -> DataFra
     """(row, key, group, n_texts) of each document.
 
     All pairs of a small bucket are verified. In a larger one every text is
-    compared with the text that meets the most others. As long as that brings new
-    links, buckets whose texts are still apart are compared with their next one.
+    compared with the text that meets the most others, and texts of large buckets
+    meet once more in pairs of buckets, each with a text drawn by lot. In a crowd
+    of thousands of variants this can miss a link of a text that has few.
     """
     given = docs.select(row_key(key, text).alias("row"), F.col(key).cast("long").alias("key"), text_or_empty(text).alias("text"))
     signed = kept(_signed(given), "near-duplicates", "signed")
@@ -127,27 +138,18 @@ def _grouped(docs: DataFrame, similarity: float, key: str, text: str) -> DataFra
     sets = kept(_sets(given.join(meets.select("row"), "row", "left_semi")).dropDuplicates(["words"]), "near-duplicates", "sets")
     members = kept(members.drop("row").join(meets.drop("row"), "words"), "near-duplicates", "ranked")
 
-    small = members.where(F.col("size") <= SMALL_BUCKET).select("bucket", "words")
-    near = small.join(small.withColumnRenamed("words", "other"), "bucket").where("words < other").select(*_pair("words", "other"))
-    large = members.where(F.col("size") > SMALL_BUCKET)
-    hubs = kept(large.groupBy("bucket").agg(F.max(F.struct("meets", "words")).alias("hub")).select("bucket", F.col("hub.words").alias("hub")), "near-duplicates", "hubs")
-    star = large.join(hubs, "bucket").where("words != hub").select(*_pair("words", "hub"))
-    links = kept(_verified(near.union(star).distinct(), sets, similarity), "near-duplicates", "links")
-    while True:
-        groups = kept(connected_components(links.select(F.col("a").alias("node")), links).select(F.col("node").alias("words"), "component", "size"), "near-duplicates", "groups")
-        placed = large.join(groups.drop("size"), "words", "left").withColumn("component", F.coalesce("component", "words"))
-        apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-        left = placed.join(apart, "bucket").join(hubs.select("bucket", F.col("hub").alias("words")), ["bucket", "words"], "left_anti")
-        next_ = left.groupBy("bucket").agg(F.max(F.struct("meets", "words", "component")).alias("hub")).select("bucket", F.col("hub.words").alias("hub"), F.col("hub.component").alias("of"))
-        next_ = kept(next_, "near-duplicates", "hubs")
-        if next_.isEmpty():
-            break
-        pairs = placed.join(next_, "bucket").where("component != of").select(*_pair("words", "hub")).distinct()
-        new = kept(_verified(pairs, sets, similarity), "near-duplicates", "links")
-        if new.isEmpty():
-            break
-        hubs, links = hubs.union(next_.select("bucket", "hub")), links.union(new)
-
+    near = _bucket_pairs(members)
+    # Texts of crowded buckets also meet in pairs of buckets, which hold far fewer texts each.
+    crowded = members.where(F.col("size") > SMALL_BUCKET).groupBy("words", "meets").agg(F.collect_set("bucket").alias("of"))
+    both = crowded.select("words", "meets", "of", F.explode("of").alias("one")).select("words", "meets", F.explode(F.transform(
+        F.filter("of", lambda other: (other > F.col("one")) & (F.pmod(F.xxhash64(F.col("one"), other), F.lit(2)) == 0)), lambda other: F.xxhash64(F.col("one"), other))).alias("bucket"))
+    finer = kept(both, "near-duplicates", "finer")
+    sizes = finer.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    # Here the meeting point is drawn by lot, so that a text far from the busiest one gets many others to link to.
+    drawn = finer.join(sizes, "bucket").withColumn("meets", F.xxhash64("bucket", "words"))
+    pairs = near.union(_bucket_pairs(drawn)).distinct()
+    links = kept(_verified(pairs, sets, similarity), "near-duplicates", "links")
+    groups = connected_components(links.select(F.col("a").alias("node")), links).select(F.col("node").alias("words"), "component", "size")
     return signed.select("row", "key", "words").join(groups, "words", "left").select(
         "row", "key", F.coalesce("component", "words").alias("group"), F.coalesce("size", F.lit(1)).cast("long").alias("n_texts"))
 
