@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -26,29 +27,36 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÂÄÇÈÉÊËÍÎÏÑÓÔÖÙÚÛÜ"
 SYMBOLS = "!#$%&*+/<=>@[\\]^_{|}~"
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """What the rules may look at. All are 0 for an empty text."""
-    length = F.char_length(text)
-    words = F.split(text, " ")
-    lines = F.split(text, "\n")
+STATISTICS = ("length", "word_length", "different_words", "different_lines", "capitals", "symbols", "digits", "stops")
 
-    def per(part: Column, whole: Column) -> Column:
-        return F.when(whole > 0, part.cast("double") / whole).otherwise(0.0)
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` mentions it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def statistics(text: Column) -> Column:
+    """What the rules may look at, as one struct. All are 0 for an empty text."""
     def without(characters: str) -> Column:
         return F.char_length(F.translate(text, characters, ""))
 
-    return {
-        "length": F.log1p(length.cast("double")),
-        "word_length": per(length - F.size(words) + 1, F.when(length > 0, F.size(words)).otherwise(0)),
-        # A logarithmic ratio, since long texts repeat common words anyway.
-        "different_words": per(F.log1p(F.size(F.array_distinct(words)).cast("double")), F.when(length > 0, F.log1p(F.size(words).cast("double"))).otherwise(0)),
-        "different_lines": per(F.size(F.array_distinct(lines)), F.when(length > 0, F.size(lines)).otherwise(0)),
-        "capitals": per(length - without(CAPITALS), length),
-        "symbols": per(length - without(SYMBOLS), length),
-        "digits": per(length - without("0123456789"), length),
-        "stops": per(length - without(".,;:?"), length),
-    }
+    words, lines = F.split(text, " "), F.split(text, "\n")
+    counted = F.struct(F.char_length(text).alias("length"), F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("different_words"),
+                       F.size(lines).alias("lines"), F.size(F.array_distinct(lines)).alias("different_lines"),
+                       without(CAPITALS).alias("capitals"), without(SYMBOLS).alias("symbols"), without("0123456789").alias("digits"), without(".,;:?").alias("stops"))
+
+    def shares(n: Column) -> Column:
+        length = n["length"].cast("double")
+        found = {
+            "length": F.log1p(length), "word_length": (length - n["words"] + 1) / n["words"],
+            # A logarithmic ratio, since long texts repeat common words anyway.
+            "different_words": F.log1p(n["different_words"].cast("double")) / F.log1p(n["words"].cast("double")),
+            "different_lines": n["different_lines"] / n["lines"],
+            **{c: (length - n[c]) / length for c in ("capitals", "symbols", "digits", "stops")},
+        }
+        return F.struct(*[F.when(length > 0, found[name]).otherwise(0.0).alias(name) for name in STATISTICS])
+
+    return _bound(counted, shares)
 
 
 @dataclass(frozen=True)
@@ -58,14 +66,14 @@ class RuleModel:
     bias: float
     rules: tuple[tuple[tuple[Condition, ...], float], ...]
 
-    def score(self, stats: dict[str, Column]) -> Column:
+    def score(self, stats: dict[str, Column] | Column) -> Column:
         total = F.lit(self.bias)
         for conditions, weight in self.rules:
             total = total + F.when(_holds(conditions, stats), weight).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
 
-def _holds(conditions: tuple[Condition, ...], stats: dict[str, Column]) -> Column:
+def _holds(conditions: tuple[Condition, ...], stats: dict[str, Column] | Column) -> Column:
     out = F.lit(True)
     for name, sign, value in conditions:
         out = out & (stats[name] <= value if sign == "<=" else stats[name] > value)
@@ -123,7 +131,7 @@ def train(measured: DataFrame, labels: DataFrame, most_rows: int = 40_000) -> Ru
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", *[c.alias(n) for n, c in statistics(text_or_empty()).items()])
+    return docs.select("doc_id", F.inline(F.array(statistics(text_or_empty()))))
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
@@ -139,4 +147,4 @@ def keep_good_texts(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
     """Documents that the classifier accepts, all columns unchanged; an empty or null text is scored like any other."""
     measured = kept(measure(docs), "quality", "statistics")
     model = train(measured, labels)
-    return docs.where(model.score(statistics(text_or_empty())) >= threshold)
+    return docs.where(_bound(statistics(text_or_empty()), model.score) >= threshold)
