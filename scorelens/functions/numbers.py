@@ -11,18 +11,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Casts alone would also take '5d', 'NaN' and 'Infinity'.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def parse_number(col: Column | str) -> Column:
     """Text read as a double, surrounding spaces ignored; NULL when not a number."""
-    return F.trim(_c(col)).try_cast("double")
+    text = F.trim(_c(col).cast("string"))
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def parse_count(col: Column | str) -> Column:
     """Text read as a whole number (bigint); NULL when not a number or not whole."""
-    d = parse_number(col)
+    text = F.trim(_c(col).cast("string"))
+    d = F.when(text.rlike(NUMBER), text.try_cast("decimal(38,10)"))  # exact beyond the 53 bits of a double
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
@@ -31,7 +37,8 @@ def rescale_tenths(col: Column | str, factor: int = 10) -> Column:
 
     The text is read as an exact decimal so that '7.3' gives 73, not 72.
     """
-    return (F.trim(_c(col)).try_cast("decimal(20,6)") * F.lit(factor)).try_cast("int")
+    text = F.regexp_replace(F.trim(_c(col)), r"(\.\d{12})\d+$", "$1")  # cut, not rounded
+    return (F.when(text.rlike(NUMBER), text.try_cast("decimal(24,12)")) * F.lit(factor)).try_cast("int")
 
 
 def whole_number(col: Column | str) -> Column:

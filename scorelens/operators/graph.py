@@ -25,7 +25,7 @@ def _canonical(edges: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         e.select(F.col("hi").alias("u"), F.col("lo").alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()  # read as files, so that a hub's edges can be split in the join
     out = both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _canonical(out)
 
@@ -65,6 +65,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         e = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"the components are still changing after {max_rounds} rounds")
     connected_components.rounds = round_no + 1
     parent = e.select(F.col("hi").alias("v"), F.col("lo").alias("root"))
     labelled = ids.join(parent, "v", "left").select("n", F.coalesce("root", "v").alias("root"))

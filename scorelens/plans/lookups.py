@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from scorelens.functions.text import title_key
 from scorelens.operators.lookups import RESPONSE_SCHEMA, fetch_plan, fetch_responses, latest_usable
 from scorelens.plans.catalogue import CATALOGUE_CTE_SQL, catalogue
-from scorelens.session import run_dir
+from scorelens.session import read_if_written, run_dir
 from scorelens.sources.tables import read_table
 
 FETCH_PARTITIONS = 8
@@ -35,11 +35,8 @@ def response_cache(spark: SparkSession, data_dir: str, appended: str | None = No
     base = read_table(spark, data_dir, "title_lookups").select("title_key", "body", "fetched_at")
     if appended is None:
         return base
-    try:
-        extra = spark.read.schema(RESPONSE_SCHEMA).parquet(appended).select("title_key", "body", "fetched_at")
-    except Exception:  # nothing appended yet
-        return base
-    return base.unionByName(extra)
+    extra = read_if_written(spark, appended, RESPONSE_SCHEMA)
+    return base.unionByName(extra.select("title_key", "body", "fetched_at"))
 
 
 def title_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     differ = ((F.col("_tmin") != F.col("_tmax"))
               | ((F.col("_tn") > 0) & (F.col("_tn") < F.col("n"))))
     return groups.where(F.col("n") >= 2).select(
-        "imdbID", "ids", "kept_id", "n", differ.alias("titles_differ"),
+        "imdbID", "ids", "kept_id", "n", F.coalesce(differ, F.lit(False)).alias("titles_differ"),
         F.when(F.col("_mn") >= 2, F.col("_mmax") - F.col("_mmin")).alias("meta_range"))
 
 

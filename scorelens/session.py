@@ -6,7 +6,9 @@ import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
@@ -60,6 +62,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/scorelens/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet folder, or no rows if nothing was written there yet; any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def run_concurrently(tasks, workers: int = 4) -> list:
     """Run independent Spark jobs from a few driver threads so that small jobs overlap;
     returns their results in order and re-raises the first failure."""

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from scorelens.operators.ratings import latest_versions, utc_day
 from scorelens.schemas import RAW_SCHEMAS
-from scorelens.session import run_dir
+from scorelens.session import read_if_written, run_dir
 
 RATING_SCHEMA = RAW_SCHEMAS["user_ratings"]
 RATING_COLUMNS = [f.name for f in RATING_SCHEMA.fields]
@@ -35,6 +35,14 @@ def rating_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet"
     return reader.parquet(folder).select(*RATING_COLUMNS)
 
 
+def ratings_table(data_dir: str) -> str:
+    """The ratings table as a stream source, whether it is one file or a folder of part files.
+
+    A stream takes no single file, but it takes a pattern that only this file or folder matches.
+    """
+    return f"{data_dir}/user_ratings.parque[t]"
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -55,10 +63,7 @@ def read_update_log(spark: SparkSession, log_dir: str, keys: list[str], schema:
     """The newest update per key of an update log (empty if nothing was written)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True),
                                          T.StructField("attempt", T.StringType(), True)])
-    try:
-        log = spark.read.schema(full).parquet(log_dir)
-    except Exception:  # no batch has written yet
-        return spark.createDataFrame([], schema)
+    log = read_if_written(spark, log_dir, full)
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
@@ -86,7 +91,7 @@ def movie_rating_stats_job(spark: SparkSession, source: str, out_dir: str, file_
 
 def stream_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running rating count, sum and mean per film over the streamed ratings table."""
-    return movie_rating_stats_job(spark, data_dir, run_dir(spark, "movie_rating_stats"), "user_ratings.parquet")
+    return movie_rating_stats_job(spark, ratings_table(data_dir), run_dir(spark, "movie_rating_stats"))
 
 
 # --------------------------------------------------------------- daily counts
@@ -115,7 +120,7 @@ def daily_rating_counts_job(spark: SparkSession, source: str, out_dir: str, file
 
 def stream_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, distinct raters and mean rating per UTC day of rating time, late rows included."""
-    return daily_rating_counts_job(spark, data_dir, run_dir(spark, "daily_rating_counts"), "user_ratings.parquet")
+    return daily_rating_counts_job(spark, ratings_table(data_dir), run_dir(spark, "daily_rating_counts"))
 
 
 # ------------------------------------------------------------------- dedup
@@ -131,7 +136,7 @@ def dedup_ratings_job(spark: SparkSession, source: str, out_dir: str, file_glob:
 
 def stream_dedup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct rating row once; exact repeats that arrive later are dropped."""
-    return dedup_ratings_job(spark, data_dir, run_dir(spark, "dedup_ratings"), "user_ratings.parquet")
+    return dedup_ratings_job(spark, ratings_table(data_dir), run_dir(spark, "dedup_ratings"))
 
 
 # ------------------------------------------------------- watermarked windows
@@ -161,7 +166,7 @@ def watermarked_windows_job(spark: SparkSession, source: str, out_dir: str, file
 
 def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly event-time rating counts under a two-day watermark."""
-    return watermarked_windows_job(spark, data_dir, run_dir(spark, "watermarked_windows"), "user_ratings.parquet")
+    return watermarked_windows_job(spark, ratings_table(data_dir), run_dir(spark, "watermarked_windows"))
 
 
 # ---------------------------------------------------- current ratings upsert
@@ -180,7 +185,7 @@ def merge_rating_batch(spark: SparkSession, store: str, batch: DataFrame, batch_
 
 def current_from_store(spark: SparkSession, store: str) -> DataFrame:
     """The current rating per (user, film) from the version store, with its version count."""
-    versions = spark.read.schema(T.StructType(RATING_SCHEMA.fields)).parquet(store)
+    versions = read_if_written(spark, store, T.StructType(RATING_SCHEMA.fields))
     return latest_versions(versions)
 
 
@@ -196,4 +201,4 @@ def latest_ratings_job(spark: SparkSession, source: str, out_dir: str, file_glob
 
 def latest_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current (newest) rating of each film, merged batch by batch into a keyed table."""
-    return latest_ratings_job(spark, data_dir, run_dir(spark, "latest_user_ratings"), "user_ratings.parquet")
+    return latest_ratings_job(spark, ratings_table(data_dir), run_dir(spark, "latest_user_ratings"))
