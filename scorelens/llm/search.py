@@ -38,19 +38,20 @@ def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
 
 def best_of_block(q: np.ndarray, q_ids: np.ndarray, x: np.ndarray, x_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows (query, vector, score) holding at least the k best of each query within the block, ties included."""
-    allowed = q_ids[:, None] != x_ids[None, :]
-    levels = [(segment_statistics(q, n), segment_statistics(x, n)) for n in LEVELS]
-    slack = 1e-9 * (1 + np.linalg.norm(q, axis=1)[:, None] * np.linalg.norm(x, axis=1).max())  # rounding of the bounds
-    bound = np.where(allowed, levels[0][0] @ levels[0][1].T + slack, -np.inf)
-    # The k vectors with the largest bounds give a score that k vectors reach for certain.
     k_here = min(k, x.shape[0])
-    first = np.argpartition(-bound, k_here - 1, axis=1)[:, :k_here]
-    reached = np.einsum("qd,qkd->qk", q, x[first])
-    least = np.where(np.take_along_axis(allowed, first, 1).all(1), reached.min(1), -np.inf)
-    row, col = np.nonzero(allowed & (bound >= least[:, None]))
-    for of_q, of_x in levels[1:]:
-        keep = np.concatenate([np.einsum("nd,nd->n", of_q[r], of_x[c]) + slack[r, 0] >= least[r] for r, c in _parts(row, col)] or [np.zeros(0, bool)])
-        row, col = row[keep], col[keep]
+    open_ = q_ids[:, None] != x_ids[None, :]
+    least = np.full(len(q), -np.inf)  # a score that k vectors reach for certain
+    slack = 1e-9 * (1 + np.linalg.norm(q, axis=1)[:, None] * np.linalg.norm(x, axis=1).max())  # rounding of the bounds
+    for segments in LEVELS:
+        bound = np.where(open_, segment_statistics(q, segments) @ segment_statistics(x, segments).T + slack, -np.inf)
+        first = np.argpartition(-bound, k_here - 1, axis=1)[:, :k_here]
+        reached = np.einsum("qd,qkd->qk", q, x[first]).min(1)
+        least = np.maximum(least, np.where(np.take_along_axis(open_, first, 1).all(1), reached, -np.inf))
+        open_ &= bound >= least[:, None]
+        some = open_.any(0)  # vectors that no query needs any more are not looked at again
+        some[:k_here] = True
+        x, x_ids, open_ = x[some], x_ids[some], open_[:, some]
+    row, col = np.nonzero(open_)
     score = np.concatenate([np.einsum("nd,nd->n", q[r], x[c]) for r, c in _parts(row, col)] or [np.zeros(0)]).astype(np.int64)
     order = np.lexsort((x_ids[col], -score, row))
     row, col, score = row[order], col[order], score[order]
