@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 TAG_STOP_WORDS = ["a", "an", "and", "at", "by", "for", "in", "is", "it", "of", "on", "or",
                   "the", "to", "with"]
 
-# Runs of characters that are not letters (accented letters are letters).
-NON_LETTER_RUN = r"[^\p{L}]+"
+# Runs of characters that are not letters. Accents are part of their letter, also where they are characters of their own.
+NON_LETTER_RUN = r"[^\p{L}\p{M}]+"
 
 
 def title_key(imdb_id: Column | str, prefix: str = "tt", width: int = 7) -> Column:

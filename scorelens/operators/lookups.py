@@ -28,9 +28,15 @@ RESPONSE_SCHEMA = T.StructType([
 
 
 def response_fields(body: Column | str) -> Column:
-    """The body parsed as a JSON object of text fields (NULL when not an object)."""
+    """The body parsed as a JSON object of text fields (NULL when it is anything else).
+
+    The parser stops after the first value it finds. Inside brackets it has to
+    read on, so text after the object makes the body invalid.
+    """
     c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, "map<string,string>")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>", strict)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
 
 
 def is_usable(body: Column | str) -> Column:

@@ -13,7 +13,7 @@ from scorelens.plans.catalogue import CATALOGUE_CTE_SQL, catalogue, credits
 from scorelens.schemas import CATALOGUE_SCHEMA, RAW_SCHEMAS, STUDY_TABLES
 from scorelens.session import run_concurrently, run_dir
 from scorelens.sources.tables import read_table
-from scorelens.sources.text import read_delimited, write_jsonl, write_tsv
+from scorelens.sources.text import convert_tables, read_delimited, register_directory, table_files, write_jsonl, write_tsv
 
 
 def export_tables_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,35 @@ def export_tables_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _fingerprint(table: str, df: DataFrame, loaded: bool) -> DataFrame:
+    """(table, loaded, rows, total): the row count and an order-free checksum of all values."""
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("total")).select(
+        F.lit(table).alias("table"), F.lit(loaded).alias("loaded"), "rows", "total")
+
+
+def convert_directory_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the folder's study tables to a directory of JSON Lines tables and load that directory.
+
+    The tables are found by listing the folder, and the loaded ones are registered as
+    views under their names. Per table: its rows, the rows read back, and whether
+    all values came back unchanged.
+    """
+    found = [n for n in table_files(spark, data_dir, ".parquet", "", {}) if n in RAW_SCHEMAS]
+    tables = {n: read_table(spark, data_dir, n) for n in found}
+    out = run_dir(spark, "converted")
+    convert_tables({f"{n}.json": df for n, df in tables.items()}, out)
+    back = register_directory(spark, out, ".json", {n: df.schema for n, df in tables.items()}, "", {})
+    prints = reduce(DataFrame.unionByName, [_fingerprint(n, df, loaded) for loaded, side in ((False, tables), (True, back))
+                                            for n, df in side.items()])
+
+    def of(column: str, loaded: bool):
+        return F.max(F.when(F.col("loaded") == loaded, F.col(column)))
+
+    return prints.groupBy("table").agg(
+        of("rows", False).alias("rows"), of("rows", True).alias("rows_back"),
+        (of("rows", False).eqNullSafe(of("rows", True)) & of("total", False).eqNullSafe(of("total", True))).alias("unchanged"))
+
+
 def tsv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalogue as tab-separated text and read it back with its declared schema."""
     path = f"{run_dir(spark, 'tsv')}/catalogue"
@@ -106,6 +135,9 @@ EXPORT_TABLES_JSONL_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS \"table\", count(*) AS rows, {len(RAW_SCHEMAS[t].fields)} AS columns FROM {t}"
     for t in STUDY_TABLES)
 
+CONVERT_DIRECTORY_JSONL_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", count(*) AS rows, count(*) AS rows_back, true AS unchanged FROM {t}" for t in RAW_SCHEMAS)
+
 TSV_ROUND_TRIP_SQL = f"""WITH {CATALOGUE_CTE_SQL}
 SELECT {", ".join("nullif(title, '') AS title" if f.name == "title" else f.name for f in CATALOGUE_SCHEMA.fields)}
 FROM catalogue"""

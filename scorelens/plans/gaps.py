@@ -194,8 +194,7 @@ def country_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def polarizing_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release decade: films rated by both IMDb and the Metascore, how many are
     polarizing, their share in percent and the mean gap."""
-    gaps = _gaps(spark, data_dir).select("id", "gap").join(
-        catalogue(spark, data_dir).select("id", "year"), "id")
+    gaps = gap_rows(catalogue(spark, data_dir), "imdbRating", "Metascore", ["year"])
     decade = (F.col("year") - F.pmod(F.col("year"), F.lit(10))).cast("int")
     return (gaps.groupBy(decade.alias("decade"))
             .agg(F.count(F.lit(1)).alias("rated"), F.count_if(F.col("gap") >= POLARIZING_GAP).alias("polarizing"),
@@ -289,7 +288,7 @@ SELECT Genre, Count, totalCount, pct,
 POLARIZING_TAG_WORDS_SQL = f"""WITH {_GAP_CTE},
 counts AS (SELECT m.value AS tag, count(*) AS count
            FROM polar p JOIN tags t ON p.id = t.movieID JOIN tag_map m ON t.tagID = m.id GROUP BY m.value),
-w AS (SELECT unnest(regexp_split_to_array(lower(tag), '[^\\p{{L}}]+')) AS word, count
+w AS (SELECT unnest(regexp_split_to_array(lower(tag), '[^\\p{{L}}\\p{{M}}]+')) AS word, count
       FROM counts WHERE count > 2)
 SELECT word, CAST(sum(count) AS BIGINT) AS freq FROM w
 WHERE word <> '' AND word NOT IN ('a', 'an', 'and', 'at', 'by', 'for', 'in', 'is', 'it', 'of', 'on', 'or',

@@ -49,7 +49,7 @@ def ingest_raw_dump(spark: SparkSession, raw_dir: str, out_dir: str, suffix: str
     Returns one row per table: table; lines, the data lines read; rejected,
     lines set aside before parsing; rows, the rows written (read back).
     """
-    tables = {t: p for t, p in table_files(raw_dir, suffix).items() if t in RAW_SCHEMAS}
+    tables = {t: p for t, p in table_files(spark, raw_dir, suffix).items() if t in RAW_SCHEMAS}
 
     def convert(table: str, path: str) -> DataFrame:
         lines = read_lines(spark, path, encoding)

@@ -5,6 +5,11 @@ to at least seven digits. ``title_fetch_plan`` lists keys that still need a
 call, ``fetch_title_scores`` calls the service for them and appends the answers
 to the cache, and ``refresh_title_scores`` merges the newest usable answer of
 each film into the catalogue.
+
+The answers last between runs in the folder that the session setting
+``spark.scorelens.titleCache`` names: all three jobs then read it beside the
+``title_lookups`` table, and a rerun asks only for what is still missing. Without
+the setting each fetch writes to a folder of its own.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from scorelens.session import read_if_written, run_dir
 from scorelens.sources.tables import read_table
 
 FETCH_PARTITIONS = 8
+CACHE_SETTING = "spark.scorelens.titleCache"
+SERVICE_SETTING = "spark.scorelens.titleService"
 
 
 def catalogue_keys(catalogue_df: DataFrame) -> DataFrame:
@@ -31,7 +38,9 @@ def catalogue_keys(catalogue_df: DataFrame) -> DataFrame:
 
 
 def response_cache(spark: SparkSession, data_dir: str, appended: str | None = None) -> DataFrame:
-    """The cached responses: the lookup table plus any answers appended under ``appended``."""
+    """The cached responses: the lookup table plus the answers appended under ``appended``
+    (by default the session's lasting cache, if it has one)."""
+    appended = appended or spark.conf.get(CACHE_SETTING, None)
     base = read_table(spark, data_dir, "title_lookups").select("title_key", "body", "fetched_at")
     if appended is None:
         return base
@@ -47,7 +56,7 @@ def title_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_scores_from(catalogue_df: DataFrame, parsed: DataFrame) -> DataFrame:
     """(id, imdbRating, Metascore, source): the lookup's scores where a usable answer exists,
     else the catalogue's, truncated to integers."""
-    keyed = catalogue_keys(catalogue_df).join(catalogue_df.select("id", "imdbRating", "Metascore"), "id")
+    keyed = catalogue_df.select("id", "imdbRating", "Metascore", title_key("imdbID").alias("title_key"))
     joined = keyed.join(parsed.select("title_key", F.col("imdbRating").alias("_li"),
                                       F.col("Metascore").alias("_lm"), F.lit(True).alias("_hit")),
                         "title_key", "left")
@@ -110,12 +119,17 @@ def fetch_title_scores_into(spark: SparkSession, data_dir: str, cache_dir: str,
     return spark.read.schema(RESPONSE_SCHEMA).parquet(batch).select("title_key", "body", "fetched_at")
 
 
-def fetch_title_scores(spark: SparkSession, data_dir: str, base_url: str | None = None) -> DataFrame:
-    """Call the title score service for every planned key and append the answers, errors
-    included, to a response cache in the shared folder. Without ``base_url`` every key is
-    answered with an error body, so the keys stay planned for the next run."""
+def fetch_title_scores(spark: SparkSession, data_dir: str, base_url: str | None = None,
+                       partitions: int = FETCH_PARTITIONS) -> DataFrame:
+    """Call the title score service for every planned key, ``partitions`` calls at a time, and
+    append the answers, errors included, to the response cache.
+
+    The service address is ``base_url`` or the setting ``spark.scorelens.titleService``. Without
+    one every key is answered with an error body, so the keys stay planned for the next run."""
+    base_url = base_url or spark.conf.get(SERVICE_SETTING, None)
     fetch = http_fetcher(base_url) if base_url else unconfigured_fetcher()
-    return fetch_title_scores_into(spark, data_dir, run_dir(spark, "title_cache"), fetch)
+    cache_dir = spark.conf.get(CACHE_SETTING, None) or run_dir(spark, "title_cache")
+    return fetch_title_scores_into(spark, data_dir, cache_dir, fetch, partitions)
 
 
 # ---------------------------------------------------------------- DuckDB texts

@@ -18,8 +18,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelens.operators.gaps import score_gap
 from scorelens.plans.catalogue import catalogue
-from scorelens.plans.gaps import POLARIZING_GAP, score_gap_from
+from scorelens.plans.gaps import POLARIZING_GAP
 from scorelens.session import shared_dir
 from scorelens.sources.tables import read_table
 
@@ -67,7 +68,7 @@ def metascore_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, review counts, year and genres."""
     films = catalogue(spark, data_dir).where(F.col("Metascore").isNotNull()).select(
         "id", "Metascore", *METASCORE_FEATURES)
-    data = _indicators(_with_genres(films, read_table(spark, data_dir, "genres")), METASCORE_FEATURES)
+    data = _materialise(spark, _indicators(_with_genres(films, read_table(spark, data_dir, "genres")), METASCORE_FEATURES))
     train, test = data.where(~is_holdout()), data.where(is_holdout())
     features = [f"{c}_f" for c in METASCORE_FEATURES] + [f"{c}_missing" for c in METASCORE_FEATURES] + ["genre_vec"]
     pipeline = Pipeline(stages=[
@@ -93,9 +94,9 @@ CLASSIFIER_NUMERIC = ["year", "rtAudienceNumRatings", "tag_mean_enc", "tag_max_e
 def polarizing_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out films' polarizing label and a logistic-regression probability from genres,
     weighted tag texts, year and audience rating count (never the two scores themselves)."""
-    cat = catalogue(spark, data_dir)
-    gap = score_gap_from(cat).select("id", (F.col("gap") >= POLARIZING_GAP).cast("int").alias("label"))
-    films = gap.join(cat.select("id", "year", "rtAudienceNumRatings"), "id")
+    kept = ["id", "year", "rtAudienceNumRatings"]
+    films = score_gap(catalogue(spark, data_dir), "imdbRating", "Metascore", kept).select(
+        "id", (F.col("gap") >= POLARIZING_GAP).cast("int").alias("label"), *kept[1:])
     tags = read_table(spark, data_dir, "tags")
     tag_map = read_table(spark, data_dir, "tag_map").select(F.col("id").alias("tagID"), "value")
     tagged = (tags.join(tag_map, "tagID").join(films.select(F.col("id").alias("movieID"), "label"), "movieID")

@@ -25,12 +25,23 @@ _WIDENINGS = {
 _FILE_SCHEMAS: dict[tuple[str, int], T.StructType] = {}
 
 
-def _modification_time(spark: SparkSession, path: str) -> int:
+def _located(spark: SparkSession, path: str):
+    """A path and its filesystem, whichever kind the path names."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _modification_time(spark: SparkSession, path: str) -> int:
+    jvm_path, fs = _located(spark, path)
     return int(fs.getFileStatus(jvm_path).getModificationTime())
 
 
+def folder_entries(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly inside ``folder``, sorted."""
+    jvm_path, fs = _located(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(jvm_path))
+
+
 def file_schema(spark: SparkSession, path: str) -> T.StructType:
     """The schema stored in a Parquet dataset's footer, read once per version of the path."""
     key = (path, _modification_time(spark, path))

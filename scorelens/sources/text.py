@@ -9,12 +9,12 @@ every field present, NULL as null and timestamps as ISO-8601 text in UTC.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorelens.sources.tables import folder_entries
+
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -103,9 +103,9 @@ def parse_lines(lines: DataFrame, schema: T.StructType, sep: str = "\t", header:
 TABLE_RENAMES = {"movie_tags": "tags", "tags": "tag_map"}
 
 
-def table_files(folder: str, suffix: str, strip_prefix: str = "movie_",
+def table_files(spark: SparkSession, folder: str, suffix: str, strip_prefix: str = "movie_",
                 renames: dict[str, str] | None = None) -> dict[str, str]:
-    """Table name -> file path for the files in ``folder`` ending in ``suffix``.
+    """Table name -> path for the files, or folders of part files, in ``folder`` ending in ``suffix``.
 
     A stem listed in ``renames`` takes that name; otherwise ``strip_prefix`` is
     removed from it. Two files mapping to one name fail instead of one silently
@@ -113,15 +113,15 @@ def table_files(folder: str, suffix: str, strip_prefix: str = "movie_",
     """
     renames = TABLE_RENAMES if renames is None else renames
     out: dict[str, str] = {}
-    for name in sorted(os.listdir(folder)):
+    for name in folder_entries(spark, folder):
         if not name.endswith(suffix):
             continue
         stem = name[: -len(suffix)]
         table = renames.get(stem, stem[len(strip_prefix):] if strip_prefix and stem.startswith(strip_prefix)
                             else stem)
         if table in out:
-            raise ValueError(f"files {os.path.basename(out[table])} and {name} both map to table {table}")
-        out[table] = os.path.join(folder, name)
+            raise ValueError(f"files {out[table].rsplit('/', 1)[-1]} and {name} both map to table {table}")
+        out[table] = f"{folder.rstrip('/')}/{name}"
     return out
 
 
@@ -131,7 +131,7 @@ def register_directory(spark: SparkSession, folder: str, suffix: str = ".json",
     """Read every table file of ``folder`` (JSON Lines, tab-separated or Parquet by suffix)
     and register each as a temporary view named by ``table_files``."""
     tables: dict[str, DataFrame] = {}
-    for table, path in table_files(folder, suffix, strip_prefix, renames).items():
+    for table, path in table_files(spark, folder, suffix, strip_prefix, renames).items():
         schema = (schemas or {}).get(table)
         if suffix in (".json", ".jsonl"):
             df = read_jsonl(spark, path, schema)

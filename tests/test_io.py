@@ -46,12 +46,13 @@ def test_raw_latin1_lines_are_filtered_before_parsing(spark, scratch):
     assert rejected.count() == 1
 
 
-def test_table_files_rename_the_tag_tables_and_refuse_collisions(scratch):
+def test_table_files_rename_the_tag_tables_and_refuse_collisions(spark, scratch):
     for name in ["tags.json", "movie_tags.json", "movie_genres.json", "movies.json"]:
         open(f"{scratch}/{name}", "w").close()
-    assert set(table_files(scratch, ".json")) == {"tags", "tag_map", "genres", "movies"}
+    for folder in (scratch, f"file:{scratch}/"):
+        assert set(table_files(spark, folder, ".json")) == {"tags", "tag_map", "genres", "movies"}
     with pytest.raises(ValueError, match="tags"):
-        table_files(scratch, ".json", renames={})
+        table_files(spark, scratch, ".json", renames={})
 
 
 def test_register_directory_reads_and_names_views(spark, scratch):
@@ -160,3 +161,31 @@ def test_default_fetchers_travel_by_value():
     assert "<locals>" in lookups.http_fetcher("http://localhost.invalid/").__qualname__
     body = json.loads(lookups.unconfigured_fetcher()("tt0000001"))
     assert "Error" in body
+
+
+@pytest.mark.parametrize("body,usable", [
+    ('{"a": "1"}', True), (' {"a": {"b": 2}} ', True), ("{}", True), ('{"Error": "limit"}', False), ('{"a": "1"} xyz', False),
+    ("{'a': '1'}", False), ('{"a": "1"}, {"b": "2"}', False), ('[{"a": "1"}]', False), ("7", False), ("null", False), ("", False), (None, False)])
+def test_only_one_whole_json_object_is_usable(spark, body, usable):
+    from scorelens.operators.lookups import is_usable
+    assert spark.createDataFrame([(body,)], "body string").select(is_usable("body")).first()[0] is usable
+
+
+def test_jobs_share_the_lasting_cache(spark, data_root, scratch):
+    d = f"{data_root}/sf0.001"
+    before = {r.title_key: r.failed for r in lookups.title_fetch_plan(spark, d).collect()}
+    spark.conf.set(lookups.CACHE_SETTING, f"{scratch}/cache")
+    try:
+        assert lookups.fetch_title_scores(spark, d).count() == len(before)  # no service: every answer is an error
+        assert {r.title_key: r.failed for r in lookups.title_fetch_plan(spark, d).collect()} == {k: n + 1 for k, n in before.items()}
+
+        def answer(key):
+            # an invented service: a usable answer for every key
+            return json.dumps({"imdbRating": "7.1", "Metascore": "61"})
+
+        lookups.fetch_title_scores_into(spark, d, f"{scratch}/cache", answer)
+        assert lookups.title_fetch_plan(spark, d).count() == 0
+        assert lookups.fetch_title_scores(spark, d).count() == 0
+        assert lookups.refresh_title_scores(spark, d).where("source = 'lookup' AND imdbRating = 71").count() >= len(before)
+    finally:
+        spark.conf.unset(lookups.CACHE_SETTING)

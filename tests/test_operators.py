@@ -245,3 +245,10 @@ def test_running_stats_spread_over_blocks_equals_one_window(spark):
         n, m, d = got[(r.k, r.id)]
         assert n == r.n and d == r.d
         assert (m is None and r.m is None) or math.isclose(m, r.m)
+
+
+def test_accents_stay_with_their_letter(spark):
+    from scorelens.functions.text import words
+    # the same made-up tag with one character per accented letter, and with the accents as characters of their own
+    for tag in ("Café-Été 2", "Cafe\u0301-E\u0301te\u0301 2"):
+        assert len(spark.createDataFrame([(tag,)], "t string").select(words("t")).first()[0]) == 2

@@ -58,6 +58,12 @@ def test_first_row_per_film_is_limited_before_the_shuffle(spark, sf_small):
 def test_current_ratings_use_hash_aggregation(spark, sf_small):
     plan = _plan(ratings.current_ratings(spark, sf_small))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_the_catalogue_is_read_once_per_job(spark, sf_small):
+    from scorelens.plans import gaps
+    assert _plan(gaps.polarizing_by_decade(spark, sf_small)).count("movies.parquet") == 1
 
 
 @pytest.mark.parametrize("name", ["polarizing_tag_words", "polarizing_genre_share", "collapse_genre_totals",
