@@ -82,6 +82,7 @@ def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     chunks = kept(chunks, "chunks", "chunks")
     place = F.struct("key", "row", "start")
     first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(~F.col("first").eqNullSafe(F.col("last"))).select("digest", "first")
+    first = kept(first, "chunks", "first")  # read as files, so that the rows of a very common chunk can be split in the join
     return chunks.join(first, "digest").where(~place.eqNullSafe(F.col("first"))).select("row", "start", "end")
 
 
