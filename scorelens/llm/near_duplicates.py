@@ -5,8 +5,8 @@ sends out arrivals of a Poisson process whose rate is its weight, each aimed at
 one of the signature's places, and a place keeps the run that arrives first
 (ProbMinHash). Runs stop as soon as none of their arrivals can come first any
 more. Two signatures agree at a place with the probability Jaccard similarity of
-the texts. Texts that agree in a whole band of places meet in a bucket, and pairs
-from buckets are verified on the full sets of runs.
+the texts. Texts that agree in a whole band of places meet in a bucket, and all
+pairs of a bucket are verified on the full sets of runs.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from scorelens.operators.graph import connected_components
 WIDTH = 5
 BANDS, ROWS = 16, 4
 SMALL_BUCKET = 12
+BLOCK_BYTES = 16 << 20
 
 
 def signatures(runs: np.ndarray, owner: np.ndarray, weights: np.ndarray, texts: int, places: int) -> np.ndarray:
@@ -107,26 +108,77 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def _bucket_pairs(members: DataFrame) -> DataFrame:
-    """Pairs worth verifying from (bucket, words, meets, size): all of a small bucket, and in a larger one each text
-    with the one that meets the most others."""
-    small, large = (members.where(c).select("bucket", "words", "meets") for c in (F.col("size") <= SMALL_BUCKET, F.col("size") > SMALL_BUCKET))
-    every = small.join(small.select("bucket", F.col("words").alias("other")), "bucket").where("words < other")
-    hubs = large.groupBy("bucket").agg(F.max(F.struct("meets", "words")).alias("hub")).select("bucket", F.col("hub.words").alias("other"))
-    star = large.join(hubs, "bucket").where("words != other")
-    return every.union(star).select(*_pair("words", "other")).distinct()
+    """All pairs of texts in the same bucket."""
+    pairs = members.select("bucket", "words").join(members.select("bucket", F.col("words").alias("other")), "bucket").where("words < other")
+    return pairs.select(F.col("words").alias("a"), F.col("other").alias("b")).distinct()
+
+
+def shared_runs(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many values each two sets have in common, by matrix products over the values that stand in more than one."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, value, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.cumsum(counts > 1) - 1
+    again = counts[value] > 1
+    owner, value = owner[again], number[value[again]]
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(value[-1]) + 1 if len(value) else 0, columns):
+        a, b = np.searchsorted(value, (first, first + columns))
+        holds = np.zeros((len(sets), min(columns, int(value[-1]) + 1 - first)), np.float32)
+        holds[owner[a:b], value[a:b] - first] = 1
+        common += holds @ holds.T
+    return common
+
+
+def connecting_links(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Links between sets of that Jaccard similarity, as few as connect all that any links connect."""
+    common, sizes = shared_runs(sets), np.array([len(s) for s in sets], float)
+    waiting, links = np.ones(len(sets), bool), []
+    for start in range(len(sets)):
+        reached = [start] if waiting[start] else []
+        waiting[start] = False
+        while reached:
+            at = reached.pop()
+            both = common[at].astype(float)
+            new = np.flatnonzero(waiting & (both >= similarity * (sizes[at] + sizes - both))).tolist()
+            waiting[new] = False
+            links += [(at, other) for other in new]
+            reached += new
+    return links
+
+
+def _crowd_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect the texts of crowded buckets, after comparing all pairs.
+
+    Buckets that share texts make up one crowd. It is dealt into blocks, and each
+    two blocks are compared in one go, so every pair of the crowd meets once or
+    more, in work that spreads over tasks. Only connecting links leave a task.
+    """
+    first = members.groupBy("bucket").agg(F.min("words").alias("a"))
+    crowds = connected_components(members.select(F.col("words").alias("node")), members.join(first, "bucket").select("a", F.col("words").alias("b")))
+    crowded = kept(sets.join(crowds.select(F.col("node").alias("words"), "component", "size"), "words"), "near-duplicates", "crowded")
+    # More blocks mean more copies of each text, fewer mean larger tasks; long texts need smaller blocks.
+    blocks = F.when(F.col("size") <= 256, 1).otherwise(F.greatest(F.sqrt("size") / 4, F.col("size") / 2000))
+    dealt = crowded.groupBy("component").agg(F.ceil(F.greatest(F.first(blocks), F.sum(F.octet_length("runs")) / BLOCK_BYTES)).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("words"), F.col("blocks")).cast("int")
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block")))
+    met = crowded.join(F.broadcast(dealt), "component").withColumn("block", block).withColumn("other", F.explode(others))
 
+    def compare(texts: pa.Table) -> pa.Table:
+        words = texts.column("words").to_numpy()
+        links = np.array(connecting_links([np.frombuffer(x.as_buffer(), "<u4") for x in texts.column("runs")], similarity), np.int64).reshape(-1, 2)
+        return pa.table({"a": words[links[:, 0]], "b": words[links[:, 1]]})
 
-def _pair(one: str, other: str):
-    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+    pairs = met.select("component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "words", "runs")
+    return pairs.groupBy("component", "one", "two").applyInArrow(compare, "a long, b long")
 
 
 def _grouped(docs: DataFrame, similarity: float, key: str, text: str) -> DataFrame:
     """(row, key, group, n_texts) of each document.
 
-    All pairs of a small bucket are verified. In a larger one every text is
-    compared with the text that meets the most others, and texts of large buckets
-    meet once more in pairs of buckets, each with a text drawn by lot. In a crowd
-    of thousands of variants this can miss a link of a text that has few.
+    All pairs of texts that meet in a bucket are compared: one by one in small
+    buckets, and by blocks in crowded ones.
     """
     given = docs.select(row_key(key, text).alias("row"), F.col(key).cast("long").alias("key"), text_or_empty(text).alias("text"))
     signed = kept(_signed(given), "near-duplicates", "signed")
@@ -134,21 +186,9 @@ def _grouped(docs: DataFrame, similarity: float, key: str, text: str) -> DataFra
     met = texts.select("words", "row", F.explode("buckets").alias("bucket"))
     shared = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = kept(met.join(shared, "bucket"), "near-duplicates", "members")
-    meets = members.groupBy("words", "row").agg(F.sum("size").alias("meets"))
-    sets = kept(_sets(given.join(meets.select("row"), "row", "left_semi")).dropDuplicates(["words"]), "near-duplicates", "sets")
-    members = kept(members.drop("row").join(meets.drop("row"), "words"), "near-duplicates", "ranked")
-
-    near = _bucket_pairs(members)
-    # Texts of crowded buckets also meet in pairs of buckets, which hold far fewer texts each.
-    crowded = members.where(F.col("size") > SMALL_BUCKET).groupBy("words", "meets").agg(F.collect_set("bucket").alias("of"))
-    both = crowded.select("words", "meets", "of", F.explode("of").alias("one")).select("words", "meets", F.explode(F.transform(
-        F.filter("of", lambda other: (other > F.col("one")) & (F.pmod(F.xxhash64(F.col("one"), other), F.lit(2)) == 0)), lambda other: F.xxhash64(F.col("one"), other))).alias("bucket"))
-    finer = kept(both, "near-duplicates", "finer")
-    sizes = finer.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    # Here the meeting point is drawn by lot, so that a text far from the busiest one gets many others to link to.
-    drawn = finer.join(sizes, "bucket").withColumn("meets", F.xxhash64("bucket", "words"))
-    pairs = near.union(_bucket_pairs(drawn)).distinct()
-    links = kept(_verified(pairs, sets, similarity), "near-duplicates", "links")
+    sets = kept(_sets(given.join(members.select("row").distinct(), "row", "left_semi")).dropDuplicates(["words"]), "near-duplicates", "sets")
+    few, many = members.where(F.col("size") <= SMALL_BUCKET), members.where(F.col("size") > SMALL_BUCKET)
+    links = kept(_verified(_bucket_pairs(few), sets, similarity).union(_crowd_links(many, sets, similarity)), "near-duplicates", "links")
     groups = connected_components(links.select(F.col("a").alias("node")), links).select(F.col("node").alias("words"), "component", "size")
     return signed.select("row", "key", "words").join(groups, "words", "left").select(
         "row", "key", F.coalesce("component", "words").alias("group"), F.coalesce("size", F.lit(1)).cast("long").alias("n_texts"))

@@ -69,6 +69,27 @@ def test_near_duplicates(docs):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, [1, 3, 4, 5, 6, 7, None, 8, 9, 10]))
 
 
+def test_near_duplicates_in_a_crowd_of_variants_equal_brute_force(spark):
+    draw, words = random.Random(5), prose(20, 150).split()
+    variants = []
+    for n in range(400):
+        changed = list(words)
+        for at in draw.sample(range(150), draw.randint(2, 7)):
+            changed[at] = f"w{draw.randrange(3)}"
+        variants.append(changed)
+    runs = [{tuple(v[k:k + 5]) for k in range(146)} for v in variants]
+    group = list(range(400))
+    for a in range(400):
+        for b in range(a):
+            common = len(runs[a] & runs[b])
+            if group[a] != group[b] and common >= 0.8 * (len(runs[a]) + len(runs[b]) - common):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    df = spark.createDataFrame([(n, " ".join(v)) for n, v in enumerate(variants)], "doc_id int, text string")
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(df).collect()}
+    assert 1 < len(set(group)) < 400 and [got[n] for n in range(400)] == group
+
+
 @pytest.mark.parametrize("widest", [4000, 1])
 def test_repeated_strings_equal_brute_force(docs, widest):
     raw, length = [(i, t.encode()) for i, t in texts(docs.where("doc_id not in (4, 5) or doc_id is null"))], 400
