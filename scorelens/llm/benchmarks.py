@@ -2,9 +2,9 @@
 
 Passages of the documents and benchmark items become TF-IDF vectors over the
 items' words. A randomised singular value decomposition, summed up over all
-passages by the tasks, gives the latent space in which passages are compared with
-items by cosine. Near ones are then read word by word: the longest common
-subsequence and, for reworded items, whether the answer is there.
+passages by the tasks, gives the latent space in which passages are compared by
+cosine with items, long ones piece by piece. Near ones are then read word by word:
+the longest common subsequence with the whole item and, for reworded items, whether the answer is there.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ class Items:
     ids: list
     words: list[np.ndarray]
     answers: list[np.ndarray]
+    pieces: list[np.ndarray]  # the items cut into parts no longer than a passage
+    piece_of: np.ndarray  # the item of each piece
     terms: np.ndarray  # sorted hashes
 
     @classmethod
@@ -55,9 +57,10 @@ class Items:
 
         words = hashed([t for _, t in rows])
         answers = hashed([re.split(r"[.?!\n]\s+", t.strip())[-1] for _, t in rows])
+        cut = [np.array_split(w, -(-len(w) // (2 * STEP))) for w in words]
         terms, items = np.unique(np.concatenate([np.unique(w) for w in words]), return_counts=True)
         # Words of many items tell nothing apart, unless there are few items.
-        return cls([i for i, _ in rows], words, answers, terms[items <= max(2, len(rows) // 100)])
+        return cls([i for i, _ in rows], words, answers, [p for c in cut for p in c], np.repeat(np.arange(len(cut)), [len(c) for c in cut]), terms[items <= max(2, len(rows) // 100)])
 
     def find(self, words: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the words that are terms, and which terms."""
@@ -137,7 +140,7 @@ def latent_terms(docs: DataFrame, items: Items, rank: int = RANK) -> np.ndarray:
     for row in parts.toLocalIterator():
         total += np.frombuffer(row["sums"], np.float64).reshape(n, rank + 2)
     product, found, steps = total[:, :rank], total[:, rank], total[0, rank + 1]
-    for words in items.words:
+    for words in items.pieces:
         term = items.find(words, likely)[1]
         np.add.at(product, term, (1 + steps / max(1, len(items.terms))) * random[term].sum(0))
     idf = np.log((steps + 1) / (found + 1)) + 1
@@ -179,7 +182,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, nearness: float = 0.5, sam
 
 def _search(given: DataFrame, items: Items, nearness: float, same: float, reworded: float) -> DataFrame:
     terms, likely = latent_terms(given, items), items.likely()
-    found = [items.find(w, likely)[1] for w in items.words]
+    found = [items.find(w, likely)[1] for w in items.pieces]
+    short = np.array([len(w) < 2 * STEP for w in items.pieces])
     wanted = np.array([terms[t].sum(0) for t in found])
     weight = np.maximum(np.linalg.norm(wanted, axis=1), 1e-9)
     wanted /= weight[:, None]
@@ -196,12 +200,13 @@ def _search(given: DataFrame, items: Items, nearness: float, same: float, reword
                 passages, vectors = _passages(step, terms[term])
                 along = vectors @ wanted.T
                 cosine = along / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-                # A passage is shorter than a long item, but it must carry a good part of its weight.
-                near, which = np.nonzero((cosine >= nearness) & (along >= 0.3 * weight))
+                # A passage may hold only a part of a piece, but it must carry a good part of its weight.
+                # For a piece shorter than the passage the words around it don't count.
+                near, which = np.nonzero((along >= 0.3 * weight) & ((cosine >= nearness) | short & (along >= nearness * weight)))
                 base = np.concatenate(([0], np.cumsum(np.diff(bounds) // STEP + 3)))
                 owner = np.searchsorted(base, passages[near] + 1, "right") - 1
                 best: dict[tuple[int, int], tuple[float, float]] = {}
-                for p, i, d in zip(near.tolist(), which.tolist(), owner.tolist()):
+                for p, piece, i, d in zip(near.tolist(), which.tolist(), items.piece_of[which].tolist(), owner.tolist()):
                     size = len(items.words[i])
                     middle = int(bounds[d] + (passages[p] - base[d] - 1) * STEP)
                     near_by = words[max(int(bounds[d]), middle - size):min(int(bounds[d + 1]), middle + 2 * STEP + size)]
@@ -210,7 +215,7 @@ def _search(given: DataFrame, items: Items, nearness: float, same: float, reword
                     share = common_words(items.words[i], near_by) / size
                     answer = items.answers[i]
                     if share >= same or share >= reworded and common_words(answer, near_by) >= same * len(answer):
-                        best[d, i] = max(best.get((d, i), (0.0, 0.0)), (share, float(cosine[p, i])))
+                        best[d, i] = max(best.get((d, i), (0.0, 0.0)), (share, float(cosine[p, piece])))
                 if best:
                     docs = pa.array([d for d, _ in best])
                     yield pa.RecordBatch.from_arrays([
