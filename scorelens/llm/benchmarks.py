@@ -25,6 +25,7 @@ from scorelens.llm.storage import kept, table, text_or_empty
 
 STEP = 16  # a passage is two steps of words, and the next one begins a step later
 RANK = 256
+LEAST_TERMS = 8  # words of each piece of an item that count, however common they are
 ITEMS = 1000  # benchmark items searched for at once
 SPLITS = byte_set(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -59,8 +60,13 @@ class Items:
         answers = hashed([re.split(r"[.?!\n]\s+", t.strip())[-1] for _, t in rows])
         cut = [np.array_split(w, -(-len(w) // (2 * STEP))) for w in words]
         terms, items = np.unique(np.concatenate([np.unique(w) for w in words]), return_counts=True)
-        # Words of many items tell nothing apart, unless there are few items.
-        return cls([i for i, _ in rows], words, answers, [p for c in cut for p in c], np.repeat(np.arange(len(cut)), [len(c) for c in cut]), terms[items <= max(2, len(rows) // 100)])
+        pieces = [p for c in cut for p in c]
+        # Words of many items tell little apart. Of these, only the least common of each piece count, so that every piece has a vector.
+        telling = items <= max(2, len(rows) // 100)
+        for piece in pieces:
+            at = np.searchsorted(terms, np.unique(piece))
+            telling[at[np.argsort(items[at], kind="stable")[:LEAST_TERMS]]] = True
+        return cls([i for i, _ in rows], words, answers, pieces, np.repeat(np.arange(len(cut)), [len(c) for c in cut]), terms[telling])
 
     def find(self, words: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the words that are terms, and which terms."""
@@ -171,13 +177,17 @@ def find_items(docs: DataFrame, benchmark: DataFrame, nearness: float = 0.5, sam
     """
     given = docs.select(row_key(key, text).alias("row"), F.col(key).cast("long").alias("key"), F.lower(text_or_empty(text)).alias("text"))
     asked = benchmark.select(F.col(item).cast("long").alias("item"), F.lower(item_text).alias("text")).where(r"text rlike '[\\p{L}\\p{N}]'").distinct()
-    blocks, out = -(-asked.count() // ITEMS), None
+    # Each different text is searched for once, under its hash, and stands for all ids that have it.
+    asked = asked.withColumn("name", F.xxhash64("text"))
+    different = asked.select("name", "text").distinct()
+    blocks, out = -(-different.count() // ITEMS), None
     for block in range(blocks):
-        rows = asked.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
+        rows = different.where(F.pmod("name", F.lit(blocks)) == block).orderBy("text").collect()
         found = _search(given, Items.read([tuple(r) for r in rows]), nearness, same, reworded) if rows else None
         out = found if out is None or found is None else out.union(found)
-    schema = "row long, key long, item_id long, cosine double, common double"
-    return (out if out is not None else docs.sparkSession.createDataFrame([], schema)).withColumnRenamed("key", key)
+    if out is None:
+        out = docs.sparkSession.createDataFrame([], "row long, key long, name long, cosine double, common double")
+    return out.join(asked, "name").select("row", F.col("key").alias(key), F.col("item").alias("item_id"), "cosine", "common")
 
 
 def _search(given: DataFrame, items: Items, nearness: float, same: float, reworded: float) -> DataFrame:
@@ -220,9 +230,9 @@ def _search(given: DataFrame, items: Items, nearness: float, same: float, reword
                     docs = pa.array([d for d, _ in best])
                     yield pa.RecordBatch.from_arrays([
                         rows.column(0).take(docs), rows.column(1).take(docs), pa.array([items.ids[i] for _, i in best], pa.int64()),
-                        pa.array([c for _, c in best.values()]), pa.array([s for s, _ in best.values()])], ["row", "key", "item_id", "cosine", "common"])
+                        pa.array([c for _, c in best.values()]), pa.array([s for s, _ in best.values()])], ["row", "key", "name", "cosine", "common"])
 
-    return given.mapInArrow(search, "row long, key long, item_id long, cosine double, common double")
+    return given.mapInArrow(search, "row long, key long, name long, cosine double, common double")
 
 
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,3 +138,22 @@ def test_benchmark_items_are_found_reworded_too(spark):
     rows = [(1, prose(7, 200) + " " + items[0][1].upper().replace("SS", "ß") + " " + prose(8, 50)), (2, prose(9, 40) + " " + " ".join(words)), (3, prose(10, 300)), (4, None), (None, "")]
     found = benchmarks.find_items(spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 0), (2, 1)}
+
+
+def test_benchmark_items_of_any_length_are_found(spark):
+    draw, vocabulary = random.Random(3), prose(50, 3000).split()
+    def text(n):
+        return " ".join(vocabulary[int(len(vocabulary) * draw.random() ** 2)] for _ in range(n))
+    items = [(i, text((8, 20, 50, 150, 300)[i % 5])) for i in range(100)]
+    rows = [(i, f"{text(90)} {item} {text(70)}") for i, item in items]
+    found = benchmarks.find_items(spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert {(i, i) for i in range(100)} <= {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_benchmark_items_of_common_words_and_with_several_ids_are_found(spark):
+    words = prose(60, 12).split()
+    items = [(i, " ".join(random.Random(i).sample(words, 12))) for i in range(6)] + [(10 + i, prose(61, 25)) for i in range(4)]
+    rows = [(1, f"{prose(62, 40)} {items[0][1]} {prose(63, 40)}"), (2, f"{prose(64, 40)} {items[-1][1]}"), (3, prose(65, 90))]
+    found = benchmarks.find_items(spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    pairs = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert (1, 0) in pairs and {i for d, i in pairs if d == 2} == {10, 11, 12, 13} and 3 not in {d for d, _ in pairs}
