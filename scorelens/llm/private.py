@@ -18,11 +18,14 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Madame", "Mme",
 MALE_TITLES = ("Mr", "Herr", "Señor", "Sr", "Monsieur", "г-н", "господин")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _NAME = r"\p{Lu}[\p{L}'’-]++"
+# Digits of an international number may be grouped in any way; where the country fixes their count, a number behind it stays out.
+_NEXT_DIGIT = r"(?:(?:[ ./-]?\(|\)[ ./-]?|[ ./-])?\d)"
 #: Patterns by type, tried in this order at every position.
 PATTERNS = {
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
-    "phone": r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+[2-9]\d{0,2}(?:[ .-]?\(?\d{2,4}\)?){2,4}(?!\d)",
+    "phone": r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+             rf"|\+[17]{_NEXT_DIGIT}{{10}}(?!\d)|\+33{_NEXT_DIGIT}{{9}}(?!\d)|\+\(?\d{_NEXT_DIGIT}{{6,14}}(?!\d)",
     "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)",
     "token": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,64}|AKIA[0-9A-Z]{16}|(?:sk|ghp|xoxb|xoxp)[_-][A-Za-z0-9_-]{16,60})(?![\p{L}\p{N}])",
     "person": rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? {_NAME}(?: {_NAME})?",
@@ -65,7 +68,7 @@ def recognised(mentions: DataFrame) -> DataFrame:
     for name, pattern in reversed(PATTERNS.items()):
         kind = F.when(mention.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     digits = _only(mention, r"\D")
-    value = (F.when(F.col("kind") == "mail", F.lower(mention)).when(F.col("kind") == "phone", F.when(F.char_length(digits) == 10, F.concat(F.lit("1"), digits)).otherwise(digits))
+    value = (F.when(F.col("kind") == "mail", F.lower(mention)).when(F.col("kind") == "phone", F.when((F.char_length(digits) == 10) & ~mention.startswith("+"), F.concat(F.lit("1"), digits)).otherwise(digits))
              .when(F.col("kind") == "card", digits).when(F.col("kind") == "person", F.concat(_script(mention), F.lit(" "), F.element_at(F.split(mention, " "), -1))).otherwise(mention))
     typed = mentions.withColumn("kind", kind).withColumn("value", value)
     return typed.where((F.col("kind") != "card") | (_luhn_sum(digits) % 10 == 0)).where("kind is not null")

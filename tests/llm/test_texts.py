@@ -131,6 +131,18 @@ def test_surrogates_keep_format_and_links(spark):
     assert private.replace_private(df.limit(0), "key").count() == 0
 
 
+def test_phone_numbers_are_found_however_they_are_grouped(spark):
+    # Made-up numbers.
+    numbers = ["+15551234567", "+33 1 23 45 67 89", "+33123456789", "+49 (30) 1234-5678", "+47 12 34 56 78", "+1 555 123 4567", "+44.20.7946.0123", "+33 (0)1 23 45 67 89"]
+    df = spark.createDataFrame([(i, f"call {n}, room 12") for i, n in enumerate(numbers)] + [(99, "+12 points, +1 2024")], "doc_id int, text string")
+    got = {r.doc_id: (r.text, r.n) for r in private.replace_private(df, "key", count="n").collect()}
+    for i, number in enumerate(numbers):
+        text, n = got[i]
+        assert n == 1 and number not in text and text.endswith(", room 12") and len(text) == len(f"call {number}, room 12")
+    new = ["".join(c for c in got[i][0].split(",")[0] if c.isdigit()) for i in range(len(numbers))]
+    assert new[0] == new[5] and new[1] == new[2] and got[99] == ("+12 points, +1 2024", 0)
+
+
 def test_benchmark_items_are_found_reworded_too(spark):
     items = [(i, prose(100 + i, 30)) for i in range(5)] + [(None, None), (9, "")]
     words = items[1][1].split()
