@@ -116,6 +116,14 @@ def test_repeated_passages_stay_once(docs):
     assert left[3, 1].text == "a"
 
 
+def test_short_repeated_passages_go_as_a_whole(spark):
+    passages = [prose(200 + i, 51) for i in range(60)]
+    rows = [(i + 60 * later, f"{prose(300 + i + 60 * later, 40)} | {p} | {prose(500 + i + 60 * later, 40)}") for i, p in enumerate(passages) for later in (0, 1)]
+    left = {r.doc_id: r for r in chunks.drop_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    for i, passage in enumerate(passages):
+        assert left[i].n_removed == 0 and left[i + 60].n_removed >= len(f" | {passage} | ".encode())
+
+
 def test_surrogates_keep_format_and_links(spark):
     # Made-up people, numbers and keys.
     rows = [(1, "Mrs. Anna Miller and Mr. Miller; +1 (706) 555-3138 = 706-555-3138"), (2, None), (2, ""), (3, "order 1234567812345678, card 4539 1488 0343 6467"), (4, "a.b@c.example.org x")]
