@@ -49,23 +49,39 @@ def _pair_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.rint(255 * np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))).astype(np.uint8)
 
 
+def _joined(parts: list[tuple]) -> pa.RecordBatch:
+    """One block from parts that number their words each for itself."""
+    rows, lengths, words, hashes, sizes, spelled, pairs = zip(*parts)
+    firsts = np.cumsum([0, *map(len, hashes)])
+    together, first, number = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    words = [np.append(number[a:b], len(together))[w].astype(np.int32) for a, b, w in zip(firsts[:-1], firsts[1:], words)]
+    sizes = np.concatenate(sizes)
+    spelled = np.concatenate(spelled)[ragged((np.cumsum(sizes) - sizes)[first], sizes[first])].tobytes() + _END.encode()
+    values = [np.concatenate(lengths), np.concatenate(words), np.append(together, _END_HASH), np.append(sizes[first], 1), np.concatenate(pairs)]
+    columns = [pa.concat_arrays([r.column(i) for r in rows]) for i in (0, 1)]
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
+    return pa.RecordBatch.from_arrays([*lists, *(pa.array([v.tobytes()]) for v in values), pa.array([spelled])], ["keys", "held_out", "lengths", "words", "hashes", "sizes", "pairs", "spelled"])
+
+
 def _blocks(docs: DataFrame, held_out: Column, key: str, text: str) -> DataFrame:
     """Texts as numbers of words: each block lists its different words once."""
     kind = dict(docs.dtypes)[key]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = Powers()
+        powers, parts, size = Powers(), [], 0
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text", BLOCK_BYTES):
-                data = _LOWER[data]
+            for rows, data, offsets in text_slices(batch, "text"):
+                if parts and size + len(data) > BLOCK_BYTES:
+                    yield _joined(parts)
+                    parts, size = [], 0
+                data, size = _LOWER[data], size + len(data)
                 starts, ends, bounds = word_spans(data, offsets, SEPARATORS)
                 hashes, first, words = np.unique(span_hash(prefix_hash(data, powers), starts, ends, powers), return_index=True, return_inverse=True)
                 lengths = ends[first] - starts[first]
-                words = np.insert(words, bounds[1:], len(hashes)).astype(np.int32)
-                spelled = data[ragged(starts[first], lengths)].tobytes() + _END.encode()
-                values = [np.diff(bounds) + 1, words, np.append(hashes, _END_HASH), np.append(lengths, 1), _pair_shares(data, offsets)]
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(i)) for i in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*lists, *(pa.array([v.tobytes()]) for v in values), pa.array([spelled])], ["keys", "held_out", "lengths", "words", "hashes", "sizes", "pairs", "spelled"])
+                # Each text ends with number -1, the end mark.
+                parts.append((rows, np.diff(bounds) + 1, np.insert(words, bounds[1:], -1), hashes, lengths, data[ragged(starts[first], lengths)], _pair_shares(data, offsets)))
+        if parts:
+            yield _joined(parts)
 
     rows = docs.select(F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty(text).alias("text"))
     blocks = rows.mapInArrow(cut, f"keys array<{kind}>, held_out array<boolean>, lengths binary, words binary, hashes binary, sizes binary, pairs binary, spelled binary")
@@ -97,7 +113,7 @@ def _words_by_style(centres: np.ndarray, spelled: bool):
     """The different words of each block and style: with their text and counts, or with their place in the block."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 hashes, words = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["words"], np.int32)
                 learned = np.repeat(~np.array(row["held_out"], bool), np.frombuffer(row["lengths"], np.int64))
                 style = np.repeat(_style(row["pairs"], centres), np.frombuffer(row["lengths"], np.int64))
@@ -141,13 +157,24 @@ class Lattice:
         hashes = _hashes(list(pieces))
         order = np.argsort(hashes)
         self.keys, self.start = hashes[order], self.scaled(np.exp(np.array(list(pieces.values()))[order]))
-        self.likely = np.zeros(1 << 20, bool)
+        self.likely = np.zeros(1 << 20, bool)  # most spans are no piece: one look tells
         self.likely[self.keys >> np.uint64(44)] = True
+        # Two tables by different bits of the hash; a piece that loses its place in one is found in the other or by search.
+        self.places = np.zeros((2, 1 << 20), np.int32)
+        for slots, shift in zip(self.places, (0, 20)):
+            slots[(self.keys >> np.uint64(shift)) & np.uint64((1 << 20) - 1)] = np.arange(len(self.keys))
 
     @staticmethod
     def scaled(weights: np.ndarray) -> np.ndarray:
         return np.log(weights / weights.sum(-1, keepdims=True))
 
+    def _look_up(self, hashes: np.ndarray) -> np.ndarray:
+        number = self.places[0][hashes & np.uint64((1 << 20) - 1)]
+        for find in (lambda h: self.places[1][(h >> np.uint64(20)) & np.uint64((1 << 20) - 1)], lambda h: np.minimum(np.searchsorted(self.keys, h), len(self.keys) - 1)):
+            wrong = np.flatnonzero(self.keys[number] != hashes)
+            number[wrong] = find(hashes[wrong])
+        return number
+
     def _pieces(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Number of the piece that ends after byte j and has w + 1 bytes, for each (j, w, word); the last number means none."""
         most = int(lengths.max())
@@ -158,7 +185,7 @@ class Lattice:
             hashes = hashes[:most - w] * _STEP + codes[w:]
             end, word = np.nonzero(self.likely[hashes >> np.uint64(44)])
             found = hashes[end, word]
-            number = np.minimum(np.searchsorted(self.keys, found), len(self.keys) - 1)
+            number = self._look_up(found)
             hit = self.keys[number] == found
             out[end[hit] + w + 1, w, word[hit]] = number[hit]
         return out
@@ -177,7 +204,8 @@ class Lattice:
             order = order[:-len(group)]
             size, styles, n = lengths[group], style[owner[group]], np.arange(len(group))
             number = self._pieces(data, starts[group], size)
-            score, most = scores[styles, number], int(size.max())
+            number += (styles * scores.shape[1]).astype(np.int32)
+            score, most = scores.ravel()[number], int(size.max())
             forward = np.full((most + 1, len(group)), -np.inf)
             forward[0] = 0
             for j in range(1, most + 1):
@@ -187,6 +215,7 @@ class Lattice:
             np.add.at(total, owner[group], whole)
             if expected is None:
                 continue
+            pieces, shares = [], []
             backward = np.full((most + 1 + score.shape[1], len(group)), -np.inf)
             backward[size, n] = 0
             for j in range(most, 0, -1):  # hands on what follows byte j to where its pieces begin
@@ -194,8 +223,10 @@ class Lattice:
                 through = score[j, :w] + backward[j]
                 share = np.exp(forward[j - w:j][::-1] + through - whole)
                 piece, word = np.nonzero(share)
-                np.add.at(expected, (styles[word], number[j, piece, word]), share[piece, word])
+                pieces.append(number[j, piece, word])
+                shares.append(share[piece, word])
                 backward[j - w:j] = np.logaddexp(backward[j - w:j], through[::-1])
+            expected += np.bincount(np.concatenate(pieces), np.concatenate(shares), scores.size).reshape(scores.shape)[:, :-1]
         return total
 
 
