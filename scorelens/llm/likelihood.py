@@ -32,9 +32,9 @@ ROUNDS = 2  # how often expected counts refine the piece scores
 PRIOR = 100  # how many pieces of a new style's words the scores so far count as
 WIDEST = 16  # bytes of the longest piece in use
 LONGEST = 64  # words are spelled in stretches of so many bytes, which no piece crosses
-BLOCK_BYTES, CELLS = 8 << 20, 1 << 17
+BLOCK_BYTES, CELLS = 32 << 20, 1 << 17
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_END, _END_HASH = "\n", np.uint64(0x5851F42D4C957F2D)  # no word holds a line break
+_END = b"\n"  # no word holds a line break
 _CODES = mixed(np.arange(256, dtype=np.uint64), 3)
 _STEP = np.uint64(0xDA942042E4DD58B5)
 
@@ -49,18 +49,30 @@ def _pair_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.rint(255 * np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))).astype(np.uint8)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones: small numbers compress well so."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def _joined(parts: list[tuple]) -> pa.RecordBatch:
-    """One block from parts that number their words each for itself."""
+    """One block from parts that number their words each for itself; common words get small numbers."""
     rows, lengths, words, hashes, sizes, spelled, pairs = zip(*parts)
     firsts = np.cumsum([0, *map(len, hashes)])
     together, first, number = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    words = [np.append(number[a:b], len(together))[w].astype(np.int32) for a, b, w in zip(firsts[:-1], firsts[1:], words)]
-    sizes = np.concatenate(sizes)
-    spelled = np.concatenate(spelled)[ragged((np.cumsum(sizes) - sizes)[first], sizes[first])].tobytes() + _END.encode()
-    values = [np.concatenate(lengths), np.concatenate(words), np.append(together, _END_HASH), np.append(sizes[first], 1), np.concatenate(pairs)]
+    words = np.concatenate([np.append(number[a:b], len(together))[w] for a, b, w in zip(firsts[:-1], firsts[1:], words)])
+    order = np.argsort(-np.bincount(words, minlength=len(together) + 1)[:-1], kind="stable")
+    rank = np.append(order, len(order))
+    rank[order] = np.arange(len(order))
+    sizes, first = np.concatenate(sizes), first[order]
+    spelled = np.concatenate(spelled)[ragged((np.cumsum(sizes) - sizes)[first], sizes[first])].tobytes() + _END
+    values = [_packed(np.concatenate(lengths)), _packed(rank[words]), _packed(np.append(sizes[first], 1)), np.concatenate(pairs).tobytes(), spelled]
     columns = [pa.concat_arrays([r.column(i) for r in rows]) for i in (0, 1)]
     lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-    return pa.RecordBatch.from_arrays([*lists, *(pa.array([v.tobytes()]) for v in values), pa.array([spelled])], ["keys", "held_out", "lengths", "words", "hashes", "sizes", "pairs", "spelled"])
+    return pa.RecordBatch.from_arrays([*lists, *(pa.array([v]) for v in values)], ["keys", "held_out", "lengths", "words", "sizes", "pairs", "spelled"])
 
 
 def _blocks(docs: DataFrame, held_out: Column, key: str, text: str) -> DataFrame:
@@ -84,7 +96,7 @@ def _blocks(docs: DataFrame, held_out: Column, key: str, text: str) -> DataFrame
             yield _joined(parts)
 
     rows = docs.select(F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty(text).alias("text"))
-    blocks = rows.mapInArrow(cut, f"keys array<{kind}>, held_out array<boolean>, lengths binary, words binary, hashes binary, sizes binary, pairs binary, spelled binary")
+    blocks = rows.mapInArrow(cut, f"keys array<{kind}>, held_out array<boolean>, lengths binary, words binary, sizes binary, pairs binary, spelled binary")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
@@ -109,26 +121,22 @@ def _style(pairs: bytes, centres: np.ndarray) -> np.ndarray:
     return np.argmax(rows @ centres.T - (centres ** 2).sum(1) / 2, axis=1)
 
 
-def _words_by_style(centres: np.ndarray, spelled: bool):
-    """The different words of each block and style: with their text and counts, or with their place in the block."""
+def _words_by_style(centres: np.ndarray):
+    """The different words of each block and style, with how often the learned texts hold them."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
-                hashes, words = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["words"], np.int32)
-                learned = np.repeat(~np.array(row["held_out"], bool), np.frombuffer(row["lengths"], np.int64))
-                style = np.repeat(_style(row["pairs"], centres), np.frombuffer(row["lengths"], np.int64))
-                counts = np.full((len(centres), len(hashes)), -1)
-                counts[style, words] = 0
-                np.add.at(counts, (style[learned], words[learned]), 1)
-                style, place = np.nonzero(counts >= 0)
-                columns = {"hash": hashes[place].view(np.int64), "style": style.astype(np.int32)}
-                if spelled:
-                    ends = np.cumsum(np.frombuffer(row["sizes"], np.int64))
-                    text = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(row["spelled"])])
-                    columns |= {"word": text.take(pa.array(place)).cast(pa.binary()), "learned": counts[style, place]}
-                else:
-                    columns |= {"block": np.full(len(place), row["block"]), "place": place.astype(np.int32)}
-                yield pa.RecordBatch.from_pydict({k: pa.array(v) if isinstance(v, np.ndarray) else v for k, v in columns.items()})
+                lengths, words, ends = _unpacked(row["lengths"]), _unpacked(row["words"]), np.cumsum(_unpacked(row["sizes"]), dtype=np.int64)
+                data, starts = np.frombuffer(row["spelled"], np.uint8), np.append(0, ends[:-1])
+                hashes = span_hash(prefix_hash(data, powers), starts, ends, powers).view(np.int64)
+                learned, style = (np.repeat(v, lengths) for v in (~np.array(row["held_out"], bool), _style(row["pairs"], centres)))
+                seen, counts = (np.bincount(style[use] * len(ends) + words[use], minlength=len(centres) * len(ends)) for use in (slice(None), learned))
+                at = np.flatnonzero(seen)
+                place = at % len(ends)
+                text = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(row["spelled"])])
+                columns = [hashes[place], (at // len(ends)).astype(np.int32), text.take(pa.array(place)).cast(pa.binary()), counts[at], np.full(len(at), row["block"]), place.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["hash", "style", "word", "learned", "block", "place"])
     return cut
 
 
@@ -247,7 +255,7 @@ def _piece_scores(words: DataFrame, lattice: Lattice, styles: int) -> np.ndarray
             place = np.flatnonzero(expected)
             yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(expected.ravel()[place])], ["place", "expected"])
 
-        spelled = words.where("learned > 0").select(F.concat(F.lit(" "), F.col("word").cast("string")).alias("word"), "style")
+        spelled = words.where("new and learned > 0").select("word", "style")
         counts = spelled.mapInArrow(count, "place long, expected double").groupBy("place").agg(F.sum("expected").alias("expected")).toArrow()
         weights = PRIOR * np.exp(scores)
         weights.reshape(-1)[counts["place"].to_numpy()] += counts["expected"].to_numpy()
@@ -270,14 +278,17 @@ def score_texts(docs: DataFrame, model: bytes, held_out: Column, key: str = "doc
     """
     blocks = kept(_blocks(docs, held_out, key, text), "likelihood", "blocks")
     centres = _find_styles(blocks)
-    # One shuffle by word serves the counts of each style and of all together.
-    counted = blocks.drop("keys", "block").mapInArrow(_words_by_style(centres, True), "hash long, style int, word binary, learned long")
-    everywhere = Window.partitionBy("hash")
-    words = counted.repartition("hash").groupBy("hash", "style", "word").agg(F.sum("learned").alias("learned"))
-    words = kept(words.withColumn("everywhere", F.sum("learned").over(everywhere)).withColumn("first", F.min("style").over(everywhere) == F.col("style")), "likelihood", "words")
+    # Words travel once, with the places that ask for their scores; equal ones end up next to each other.
+    found = blocks.drop("keys").mapInArrow(_words_by_style(centres), "hash long, style int, word binary, learned long, block long, place int").repartition("hash")
+    alike, same = Window.partitionBy("hash", "style"), Window.partitionBy("hash")
+    words = found.select(
+        F.concat(F.lit(" "), F.col("word").cast("string")).alias("word"), "style", F.sum("learned").over(alike).alias("learned"), F.sum("learned").over(same).alias("everywhere"),
+        (F.row_number().over(alike.orderBy("block")) == 1).alias("new"), (F.row_number().over(same.orderBy("style", "block")) == 1).alias("first"), "block", "place")
+    words = kept(words, "likelihood", "words")
+
     # Tokens, different words, and words that occur once or twice: for each style, then for all texts together.
     sums = np.zeros((4, len(centres) + 1), np.int64)
-    for column, group in (("learned", F.col("style")), ("everywhere", F.when(F.col("first"), len(centres)))):
+    for column, group in (("learned", F.when(F.col("new"), F.col("style"))), ("everywhere", F.when(F.col("first"), len(centres)))):
         counts = words.groupBy(group.alias("group")).agg(F.sum(column), *(F.count_if(F.col(column).between(*x)) for x in ((1, 1 << 62), (1, 1), (2, 2))))
         for row in counts.where("group is not null").collect():
             sums[:, row[0]] = row[1:]
@@ -292,21 +303,22 @@ def score_texts(docs: DataFrame, model: bytes, held_out: Column, key: str = "doc
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "word"):
-                style, learned = rows.column(1).to_numpy(), rows.column(3).to_numpy()
+                style, learned, new = (rows.column(i).to_numpy(zero_copy_only=False) for i in (1, 2, 3))
+                new = np.append(True, new[1:])
+                lengths = np.diff(offsets)[new]
+                spelled = lattice.spell(data[ragged(offsets[:-1][new], lengths)], np.append(0, np.cumsum(lengths)), style[new], scores)[np.cumsum(new) - 1]
                 with np.errstate(divide="ignore"):
                     whole = np.log(np.maximum(learned - part[style], 0) / np.maximum(in_style[style], 1))
-                score = np.logaddexp(whole, np.log(unseen[style]) + lattice.spell(data, offsets, style, scores)) / np.log(10)
-                yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in (2, 1, 4)), pa.array(score)], ["hash", "style", "everywhere", "score"])
+                score = np.logaddexp(whole, np.log(unseen[style]) + spelled) / np.log(10)
+                yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in (4, 1, 5, 6)), pa.array(score.astype(np.float32))], ["block", "style", "place", "everywhere", "score"])
 
-    weighed = words.select(F.concat(F.lit(" "), F.col("word").cast("string")).alias("word"), "style", "hash", "learned", "everywhere").mapInArrow(weigh, "hash long, style int, everywhere long, score double")
-    places = blocks.select("block", "held_out", "lengths", "words", "hashes", "pairs").mapInArrow(_words_by_style(centres, False), "hash long, style int, block long, place int")
-    found = places.join(weighed, ["hash", "style"]).select("block", "style", "place", "everywhere", "score")
+    weighed = words.select("word", "style", "learned", "new", "block", "place", "everywhere").mapInArrow(weigh, "block long, style int, place int, everywhere long, score float")
     names = [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def add_up(block: pa.Table, words: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         style, place = words["style"].to_numpy(), words["place"].to_numpy()
-        lengths, tokens_of = np.frombuffer(row["lengths"], np.int64), np.frombuffer(row["words"], np.int32)
+        lengths, tokens_of = _unpacked(row["lengths"]).astype(np.int64), _unpacked(row["words"])
         score, count = np.zeros((len(centres), place.max() + 1)), np.zeros(place.max() + 1, np.int64)
         score[style, place], count[place] = words["score"].to_numpy(), words["everywhere"].to_numpy()
         first = np.cumsum(lengths) - lengths
@@ -316,7 +328,7 @@ def score_texts(docs: DataFrame, model: bytes, held_out: Column, key: str = "doc
         keys, held = (block[c].chunk(0).flatten() for c in ("keys", "held_out"))
         return pa.table([keys, held, pa.array(lengths), pa.array(sums[0]), pa.array(np.full(len(lengths), tokens)), *map(pa.array, sums[1:])], names)
 
-    sums = blocks.select("block", "keys", "held_out", "lengths", "words", "pairs").groupBy("block").cogroup(found.groupBy("block"))
+    sums = blocks.select("block", "keys", "held_out", "lengths", "words", "pairs").groupBy("block").cogroup(weighed.groupBy("block"))
     return sums.applyInArrow(add_up, f"`{key}` {dict(docs.dtypes)[key]}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
