@@ -32,7 +32,7 @@ ROUNDS = 2  # how often expected counts refine the piece scores
 PRIOR = 100  # how many pieces of a new style's words the scores so far count as
 WIDEST = 16  # bytes of the longest piece in use
 LONGEST = 64  # words are spelled in stretches of so many bytes, which no piece crosses
-BLOCK_BYTES, CELLS = 12 << 20, 1 << 17
+BLOCK_BYTES, CELLS = 8 << 20, 1 << 17
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _END = b"\n"  # no word holds a line break
 _CODES = mixed(np.arange(256, dtype=np.uint64), 3)
@@ -200,7 +200,7 @@ class Lattice:
 
     def spell(self, data: np.ndarray, offsets: np.ndarray, style: np.ndarray, scores: np.ndarray, expected: np.ndarray | None = None) -> np.ndarray:
         """Log probability of each word over all its spellings; ``expected`` takes up how often each piece occurs in them."""
-        scores = np.pad(scores, ((0, 0), (0, 1)), constant_values=-np.inf).astype(np.float32)
+        scores = np.pad(scores, ((0, 0), (0, 1)), constant_values=-np.inf)
         parts = -(-np.diff(offsets) // LONGEST)
         owner = np.repeat(np.arange(len(parts)), parts)
         starts = offsets[:-1][owner] + LONGEST * ragged(np.zeros(len(parts), np.int64), parts)
@@ -214,7 +214,7 @@ class Lattice:
             number = self._pieces(data, starts[group], size)
             number += (styles * scores.shape[1]).astype(np.int32)
             score, most = scores.ravel()[number], int(size.max())
-            forward = np.full((most + 1, len(group)), -np.inf, np.float32)
+            forward = np.full((most + 1, len(group)), -np.inf)
             forward[0] = 0
             for j in range(1, most + 1):
                 w = min(j, score.shape[1])
@@ -224,7 +224,7 @@ class Lattice:
             if expected is None:
                 continue
             pieces, shares = [], []
-            backward = np.full((most + 1, len(group)), -np.inf, np.float32)
+            backward = np.full((most + 1, len(group)), -np.inf)
             backward[size, n] = 0
             for j in range(most, 0, -1):  # hands on what follows byte j to where its pieces begin
                 w = min(j, score.shape[1])
