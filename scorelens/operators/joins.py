@@ -35,3 +35,30 @@ def pair_credits(items: DataFrame, first: DataFrame, second: DataFrame, key: str
     return (items.join(a, items[key] == a["_ka"], "inner")
             .join(b, items[key] == b["_kb"], "inner")
             .drop("_ka", "_kb"))
+
+
+def join_in_parts(left: DataFrame, right: DataFrame, key: str, most: int = 1000) -> DataFrame:
+    """Inner join on ``key`` in which no task meets a whole large group.
+
+    A group with more than ``most`` rows on a side is cut into parts by a hash of
+    its rows, and each part of one side meets each part of the other exactly once.
+    The sides share no column but ``key``; the result has the columns of both.
+    """
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias(name))
+
+    large = counted(left, "_lefts").join(counted(right, "_rights"), key).where("_lefts > 1 OR _rights > 1")
+
+    def dealt(df: DataFrame, own: str, others: str, own_part: str, other_part: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(*df.columns), F.coalesce(own, F.lit(1))).cast("int")
+        meets = F.explode(F.sequence(F.lit(0), F.coalesce(others, F.lit(1)) - 1))
+        return df.join(large, key, "left").select(*df.columns, part.alias(own_part), meets.alias(other_part))
+
+    met = dealt(left, "_lefts", "_rights", "_left", "_right").join(dealt(right, "_rights", "_lefts", "_right", "_left"), [key, "_left", "_right"])
+    return met.drop("_left", "_right")
+
+
+def with_at_least(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Rows whose ``key`` occurs in at least ``n`` rows."""
+    enough = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= n).select(key)
+    return df.join(enough, key, "left_semi")

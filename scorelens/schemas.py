@@ -53,6 +53,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 STUDY_TABLES = list(RAW_SCHEMAS)
 
+# Single reviews behind the Tomatometer; they are no part of the raw dump.
+CRITIC_REVIEWS = _struct([("criticID", T.LongType()), ("movieID", T.LongType()), ("fresh", T.BooleanType()),
+                          ("rating", T.DoubleType()), ("reviewed_on", T.DateType())])
+
 CATALOGUE_SCHEMA = _struct(
     [("id", T.LongType()), ("title", T.StringType()), ("imdbID", T.LongType()), ("year", T.IntegerType())]
     + [(c, T.LongType() if c in MOVIE_COUNT_COLUMNS else T.DoubleType()) for c in MOVIE_MEASURE_ORDER])

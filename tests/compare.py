@@ -17,7 +17,7 @@ def data_root() -> str:
 def duck(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in STUDY_TABLES:
+    for t in [*STUDY_TABLES, "critic_reviews"]:
         path = f"{data_dir}/{t}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
