@@ -42,6 +42,12 @@ def folder_entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jvm_path))
 
 
+def largest_file(spark: SparkSession, path: str) -> int:
+    """Bytes of the largest file that ``path`` names or holds directly."""
+    jvm_path, fs = _located(spark, path)
+    return max((int(status.getLen()) for status in fs.listStatus(jvm_path)), default=0)
+
+
 def file_schema(spark: SparkSession, path: str) -> T.StructType:
     """The schema stored in a Parquet dataset's footer, read once per version of the path."""
     key = (path, _modification_time(spark, path))

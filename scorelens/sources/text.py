@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorelens.sources.tables import folder_entries
+from scorelens.sources.quoted import read_records
+from scorelens.sources.tables import folder_entries, largest_file
 
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -44,7 +45,11 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str |
 
     Quoted values may span lines. With ``quoted=False`` quote characters are
     ordinary text (raw dumps where a lone quote must not swallow later rows).
+    Quoted UTF-8 files beyond ``spark.sql.files.maxPartitionBytes`` are read by
+    several tasks each if the schema is declared, in no fixed order.
     """
+    if quoted and schema is not None and _encoding(encoding) == "UTF-8" and largest_file(spark, path) > _partition_bytes(spark):
+        return _parse_records(spark, path, schema, sep)
     opts = tsv_options(encoding, quoted)
     opts.update({"sep": sep, "mode": "FAILFAST" if schema is not None else "PERMISSIVE"})
     if quoted:
@@ -57,6 +62,18 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str |
     return reader.csv(path)
 
 
+def _partition_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+
+def _parse_records(spark: SparkSession, path: str, schema: T.StructType | str, sep: str) -> DataFrame:
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in declared.fields)
+    opts = {k: v for k, v in tsv_options().items() if k not in ("header", "lineSep", "encoding")}
+    parsed = read_records(spark, path).select(F.from_csv("value", ddl, {**opts, "sep": sep, "mode": "FAILFAST"}).alias("r"))
+    return parsed.select("r.*")
+
+
 def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per line, NULL fields kept, timestamps in UTC ISO-8601."""
     (df.write.mode(mode).option("ignoreNullFields", "false").option("timestampFormat", ISO_TIMESTAMP)
