@@ -19,15 +19,20 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _bare(col: Column | str) -> Column:
+    """Text without the white space around it."""
+    return F.btrim(_c(col).cast("string"), F.lit(" \t\n\r\x0b\x0c"))
+
+
 def parse_number(col: Column | str) -> Column:
-    """Text read as a double, surrounding spaces ignored; NULL when not a number."""
-    text = F.trim(_c(col).cast("string"))
+    """Text read as a double, surrounding white space ignored; NULL when not a number."""
+    text = _bare(col)
     return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def parse_count(col: Column | str) -> Column:
     """Text read as a whole number (bigint); NULL when not a number or not whole."""
-    text = F.trim(_c(col).cast("string"))
+    text = _bare(col)
     d = F.when(text.rlike(NUMBER), text.try_cast("decimal(38,10)"))  # exact beyond the 53 bits of a double
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
@@ -37,13 +42,13 @@ def rescale_tenths(col: Column | str, factor: int = 10) -> Column:
 
     The text is read as an exact decimal so that '7.3' gives 73, not 72.
     """
-    text = F.regexp_replace(F.trim(_c(col)), r"(\.\d{12})\d+$", "$1")  # cut, not rounded
+    text = F.regexp_replace(_bare(col), r"(\.\d{12})\d+$", "$1")  # cut, not rounded
     return (F.when(text.rlike(NUMBER), text.try_cast("decimal(24,12)")) * F.lit(factor)).try_cast("int")
 
 
 def whole_number(col: Column | str) -> Column:
     """Text read as an int when it is an integer literal, else NULL."""
-    return F.trim(_c(col)).try_cast("int")
+    return _bare(col).try_cast("int")
 
 
 def round_half_even(col: Column | str, digits: int) -> Column:

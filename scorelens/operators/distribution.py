@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorelens.operators.joins import join_same
+
 
 def value_counts(df: DataFrame, by: Sequence[str], value: str, weight: str = "_w") -> DataFrame:
     """(by, value, weight) with the number of rows per distinct non-NULL value."""
@@ -28,6 +30,19 @@ def box_summary(df: DataFrame, by: Sequence[str], value: str, coef: float = 1.5)
     or below ``q3 + coef*iqr``; ``n_outliers`` counts rows outside that range.
     """
     counts = value_counts(df, by, value)
+    quart, fences = _box_fences(counts, by, value, coef)
+    inside = F.col(value).between(F.col("_lo"), F.col("_hi"))
+    whiskers = (join_same(counts, fences, list(by)).groupBy(*by)
+                .agg(F.min(F.when(inside, F.col(value))).alias("low"),
+                     F.max(F.when(inside, F.col(value))).alias("high"),
+                     F.sum(F.when(~inside, F.col("_w")).otherwise(0)).cast("bigint").alias("n_outliers")))
+    return (join_same(quart, whiskers, list(by))
+            .select(*by, F.col("n").cast("bigint"), F.col("low").cast("double"), "q1", "median", "q3",
+                    F.col("high").cast("double"), "n_outliers"))
+
+
+def _box_fences(counts: DataFrame, by: Sequence[str], value: str, coef: float) -> tuple[DataFrame, DataFrame]:
+    """Quartiles per group, and the limits ``coef`` quartile ranges beyond them."""
     quart = (counts.groupBy(*by)
              .agg(F.sum("_w").alias("n"),
                   F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_w"))
@@ -36,14 +51,14 @@ def box_summary(df: DataFrame, by: Sequence[str], value: str, coef: float = 1.5)
                      F.col("_q")[2].alias("q3")))
     fences = quart.select(*by, (F.col("q1") - coef * (F.col("q3") - F.col("q1"))).alias("_lo"),
                           (F.col("q3") + coef * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    inside = F.col(value).between(F.col("_lo"), F.col("_hi"))
-    whiskers = (counts.join(fences, list(by), "inner").groupBy(*by)
-                .agg(F.min(F.when(inside, F.col(value))).alias("low"),
-                     F.max(F.when(inside, F.col(value))).alias("high"),
-                     F.sum(F.when(~inside, F.col("_w")).otherwise(0)).cast("bigint").alias("n_outliers")))
-    return (quart.join(whiskers, list(by), "inner")
-            .select(*by, F.col("n").cast("bigint"), F.col("low").cast("double"), "q1", "median", "q3",
-                    F.col("high").cast("double"), "n_outliers"))
+    return quart, fences
+
+
+def box_outliers(df: DataFrame, by: Sequence[str], value: str, coef: float = 1.5) -> DataFrame:
+    """The rows beyond the whiskers of their group's box plot, which ``box_summary`` counts."""
+    _, fences = _box_fences(value_counts(df, by, value), by, value, coef)
+    beyond = join_same(df, fences, list(by)).where((F.col(value) < F.col("_lo")) | (F.col(value) > F.col("_hi")))
+    return beyond.select(*df.columns)
 
 
 def approx_quartiles(df: DataFrame, by: Sequence[str], value: str, accuracy: int = 10000) -> DataFrame:

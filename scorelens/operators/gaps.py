@@ -27,10 +27,10 @@ def count_by(df: DataFrame, by: str, alias: str, count_name: str = "count") -> D
 def gap_by_category(df: DataFrame, category: str, alias: str, gap: str = "gap", threshold: float | None = None,
                     weight: str | None = None) -> DataFrame:
     """Per category: rows, mean gap, and optionally rows at or over ``threshold``
-    and the weight-weighted mean gap."""
+    and the weight-weighted mean gap (NULL when the weights sum to 0)."""
     aggs = [F.count(F.lit(1)).alias("n"), F.avg(gap).alias("mean_gap")]
     if threshold is not None:
         aggs.append(F.count_if(F.col(gap) >= threshold).alias("n_polarizing"))
     if weight is not None:
-        aggs.append((F.sum(F.col(weight) * F.col(gap)) / F.sum(weight)).alias("weighted_gap"))
+        aggs.append(F.try_divide(F.sum(F.col(weight) * F.col(gap)), F.sum(weight)).alias("weighted_gap"))
     return df.groupBy(F.col(category).alias(alias)).agg(*aggs)

@@ -7,6 +7,8 @@ the broadcast threshold and otherwise shuffles both sides on the key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,13 @@ def pair_credits(items: DataFrame, first: DataFrame, second: DataFrame, key: str
             .drop("_ka", "_kb"))
 
 
+def join_same(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+    """Inner join on the columns ``by``, in which NULL equals NULL."""
+    renamed = right.withColumnsRenamed({c: f"_same_{c}" for c in by})
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_same_{c}")) for c in by))
+    return left.join(renamed, same).drop(*(f"_same_{c}" for c in by))
+
+
 def join_in_parts(left: DataFrame, right: DataFrame, key: str, most: int = 1000) -> DataFrame:
     """Inner join on ``key`` in which no task meets a whole large group.
 

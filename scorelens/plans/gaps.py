@@ -223,7 +223,7 @@ def gap_by_canonical_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = tagged.join(dictionary, tagged["tagID"] == dictionary["_tid"], "inner")
     return joined.groupBy(F.col("canonical").alias("tag")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("gap").alias("mean_gap"),
-        (F.sum(F.col("tagWeight") * F.col("gap")) / F.sum("tagWeight")).alias("weighted_gap"),
+        F.try_divide(F.sum(F.col("tagWeight") * F.col("gap")), F.sum("tagWeight")).alias("weighted_gap"),
         F.count_distinct("tagID").alias("variants"))
 
 

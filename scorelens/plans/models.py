@@ -105,7 +105,7 @@ def polarizing_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     enc = tag_encodings(tagged.where(~is_holdout("movieID")), "label", prior)
     per_film = (tagged.join(enc, "value", "left").withColumn("enc", F.coalesce("enc", F.lit(prior)))
                 .groupBy("movieID")
-                .agg((F.sum(F.col("enc") * F.col("tagWeight")) / F.sum("tagWeight")).alias("tag_mean_enc"),
+                .agg(F.try_divide(F.sum(F.col("enc") * F.col("tagWeight")), F.sum("tagWeight")).alias("tag_mean_enc"),
                      F.max("enc").alias("tag_max_enc"), F.log1p(F.sum("tagWeight")).alias("tag_weight"),
                      F.count(F.lit(1)).alias("tag_count")))
     data = (_with_genres(films, read_table(spark, data_dir, "genres"))
