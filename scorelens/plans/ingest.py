@@ -17,9 +17,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelens.operators.clean import filter_period
+from scorelens.plans.catalogue import PERIOD_END, PERIOD_START, dedup_movies
 from scorelens.schemas import RAW_SCHEMAS
 from scorelens.session import run_concurrently
-from scorelens.sources.text import read_lines, reject_lines, table_files
+from scorelens.sources.text import read_delimited, read_lines, register_directory, reject_lines, table_files, write_jsonl
 
 TRUNCATED = r"\.\.\."
 
@@ -68,3 +70,35 @@ def ingest_raw_dump(spark: SparkSession, raw_dir: str, out_dir: str, suffix: str
 
     parts = run_concurrently([lambda t=t, p=p: convert(t, p) for t, p in tables.items()])
     return reduce(DataFrame.unionByName, parts)
+
+
+def field_profile(table: str, df: DataFrame) -> DataFrame:
+    """Per column: the table's rows, the values that are not null, and how many of them differ."""
+    fields = F.array(*(F.struct(F.lit(c).alias("field"), F.col(f"`{c}`").cast("string").alias("value")) for c in df.columns))
+    counts = df.select(F.inline(fields)).groupBy("field", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("field").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"), F.count("value").alias("distinct_values"))
+    # An empty table has no value to count, but its columns are listed too.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "field string")
+    return names.join(counts, "field", "left").select(
+        F.lit(table).alias("table"), "field", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "filled", "distinct_values")))
+
+
+def import_table_directory(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Turn a directory of tab-separated tables into JSON Lines, load them back and register each for SQL.
+
+    Every ``.tsv`` file, or folder of part files, becomes ``out_dir/<stem>.json``; of
+    the catalogue only the first listing of each film in the analysis period is kept.
+    Views are named by the stem without ``movie_``, and two files for one view fail.
+    Returns per registered table and column its rows, filled and distinct values.
+    """
+    sources = table_files(spark, folder, ".tsv")
+
+    def convert(table: str, path: str) -> None:
+        df = read_delimited(spark, path, RAW_SCHEMAS.get(table))
+        if table == "movies":
+            df = filter_period(dedup_movies(df), "year", PERIOD_START, PERIOD_END)
+        write_jsonl(df, f"{out_dir}/{path.rsplit('/', 1)[-1].removesuffix('.tsv')}.json")
+
+    run_concurrently([lambda t=t, p=p: convert(t, p) for t, p in sources.items()])
+    tables = register_directory(spark, out_dir, ".json", RAW_SCHEMAS)
+    return reduce(DataFrame.unionByName, [field_profile(name, df) for name, df in tables.items()])

@@ -36,7 +36,7 @@ def tsv_options(encoding: str = "UTF-8", quoted: bool = True) -> dict[str, str]:
 
 def write_tsv(df: DataFrame, path: str, encoding: str = "UTF-8", quoted: bool = True, mode: str = "errorifexists") -> None:
     """Write tab-separated text with a header line; each task writes its own part file."""
-    df.write.mode(mode).options(**tsv_options(encoding, quoted)).csv(path)
+    df.write.mode(mode).options(**tsv_options(encoding, quoted), timestampFormat=ISO_TIMESTAMP).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str | None = None, sep: str = "\t",
