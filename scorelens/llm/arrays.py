@@ -6,6 +6,8 @@ of many documents at once, so no Python object is made per word.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -113,6 +115,14 @@ def shingles(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndar
     return mixed(out), owner
 
 
+def kept_in_worker(name: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns, made once per Python worker and used by all tasks that it runs."""
+    store = sys.modules.setdefault("_kept_in_worker", types.ModuleType("_kept_in_worker"))
+    if not hasattr(store, name):
+        setattr(store, name, make())
+    return getattr(store, name)
+
+
 class WordCodes:
     """Encodes each different word once and remembers its ids.
 

@@ -145,6 +145,7 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -
 
 def keep_good_texts(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Documents that the classifier accepts, all columns unchanged; an empty or null text is scored like any other."""
-    measured = kept(measure(docs), "quality", "statistics")
-    model = train(measured, labels)
-    return docs.where(_bound(statistics(text_or_empty()), model.score) >= threshold)
+    measured = kept(docs.withColumn("_statistics", statistics(text_or_empty())), "quality", "documents")
+    model = train(measured.select("doc_id", "_statistics.*"), labels)
+    score = model.score({c: F.col(f"_statistics.{c}") for c in measured.schema["_statistics"].dataType.names})
+    return measured.where(score >= threshold).select(*docs.columns)

@@ -263,13 +263,15 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, key: str = "doc_id
 
     All places of a repeated string lose it, the first one included, and strings
     are judged on the input. Returns the key, the length in bytes, the bytes and
-    runs removed, and the SHA-256 of what remains. A null text counts as empty
-    and repeated rows count as repeated text.
+    runs removed, the SHA-256 of what remains, and what remains as ``text``; a
+    character that a removed string cuts in two leaves a replacement mark there. A
+    null text counts as empty and repeated rows count as repeated text.
     """
     def left(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
-        return len(data), int((ends - starts).sum()), len(starts), hashlib.sha256(remaining(data, starts, ends)).hexdigest()
+        rest = remaining(data, starts, ends)
+        return len(data), int((ends - starts).sum()), len(starts), hashlib.sha256(rest).hexdigest(), rest.decode("utf-8", "replace")
 
-    return cut_spans(docs, repeated_spans(docs, length, key, text), "n_bytes long, n_removed long, n_spans long, kept_sha256 string", left, key, text)
+    return cut_spans(docs, repeated_spans(docs, length, key, text), "n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string", left, key, text)
 
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelens.llm.arrays import Powers, WordCodes, mixed, prefix_hash, span_hash, text_slices, word_spans
+from scorelens.llm.arrays import Powers, WordCodes, kept_in_worker, mixed, prefix_hash, span_hash, text_slices, word_spans
 from scorelens.llm.storage import kept, table, text_or_empty
 from scorelens.session import run_dir
 
@@ -150,10 +150,13 @@ def write_shards(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int,
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        # No token of this tokenizer family spans white space, so words can be encoded apart.
-        codes = WordCodes(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        def load() -> tuple[Tokenizer, WordCodes]:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            tokenizer = Tokenizer.from_str(tokenizer_json)
+            # No token of this tokenizer family spans white space, so words can be encoded apart.
+            return tokenizer, WordCodes(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], most_ids=8 << 20)
+
+        tokenizer, codes = kept_in_worker(f"tokenizer_{zlib.crc32(tokenizer_json.encode())}", load)
         width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         powers, shard, writer = Powers(), TaskContext.get().partitionId(), None
         for batch in batches:
