@@ -91,6 +91,7 @@ def _blocks(docs: DataFrame, held_out: Column, key: str, text: str) -> DataFrame
                 hashes, first, words = np.unique(span_hash(prefix_hash(data, powers), starts, ends, powers), return_index=True, return_inverse=True)
                 lengths = ends[first] - starts[first]
                 # Each text ends with number -1, the end mark.
+                rows = rows.select([0, 1]).take(pa.array(np.arange(len(rows))))  # lets go of the batch's texts
                 parts.append((rows, np.diff(bounds) + 1, np.insert(words, bounds[1:], -1), hashes, lengths, data[ragged(starts[first], lengths)], _pair_shares(data, offsets)))
         if parts:
             yield _joined(parts)
@@ -126,16 +127,18 @@ def _words_by_style(centres: np.ndarray):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
-            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
+            for i in range(len(batch)):
+                # Views, not copies: a batch holds several large blocks.
+                row = {c: batch.column(c)[i].as_buffer() for c in ("lengths", "words", "sizes", "pairs", "spelled")}
                 lengths, words, ends = _unpacked(row["lengths"]), _unpacked(row["words"]), np.cumsum(_unpacked(row["sizes"]), dtype=np.int64)
                 data, starts = np.frombuffer(row["spelled"], np.uint8), np.append(0, ends[:-1])
                 hashes = span_hash(prefix_hash(data, powers), starts, ends, powers).view(np.int64)
-                learned, style = (np.repeat(v, lengths) for v in (~np.array(row["held_out"], bool), _style(row["pairs"], centres)))
+                learned, style = (np.repeat(v, lengths) for v in (~batch.column("held_out")[i].values.to_numpy(zero_copy_only=False), _style(row["pairs"], centres)))
                 seen, counts = (np.bincount(style[use] * len(ends) + words[use], minlength=len(centres) * len(ends)) for use in (slice(None), learned))
                 at = np.flatnonzero(seen)
                 place = at % len(ends)
-                text = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(row["spelled"])])
-                columns = [hashes[place], (at // len(ends)).astype(np.int32), text.take(pa.array(place)).cast(pa.binary()), counts[at], np.full(len(at), row["block"]), place.astype(np.int32)]
+                text = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(np.append(0, ends)), row["spelled"]])
+                columns = [hashes[place], (at // len(ends)).astype(np.int32), text.take(pa.array(place)).cast(pa.binary()), counts[at], np.full(len(at), batch.column("block")[i].as_py()), place.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["hash", "style", "word", "learned", "block", "place"])
     return cut
 
