@@ -1,4 +1,4 @@
-"""Sets of items that often go together, found level by level."""
+"""Sets of items: those that often go together, and groups whose sets are nearly equal."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelens.operators.joins import join_in_parts
+
 
 def frequent_sets(items: DataFrame, group: str, item: str, hit: str, least: int, largest: int = 3) -> DataFrame:
     """Sets of up to ``largest`` items that at least ``least`` groups with ``hit`` have all of.
@@ -34,3 +36,22 @@ def frequent_sets(items: DataFrame, group: str, item: str, hit: str, least: int,
             subset = F.concat(F.slice("items", 1, left_out), F.slice("items", left_out + 2, size - left_out))
             rows = rows.withColumn("_subset", subset).join(frequent.select(F.col("items").alias("_subset")), "_subset", "left_semi").drop("_subset")
     return reduce(DataFrame.unionByName, levels)
+
+
+def similar_sets(items: DataFrame, group: str, item: str, percent: int, least: int = 1) -> DataFrame:
+    """Pairs of groups that share at least ``percent`` of the items that either has.
+
+    Returns (``group``, ``other``, ``shared``, ``united``), the smaller group first.
+    Repeated rows and nulls don't count, and groups with under ``least`` items are
+    left out. Sets that are this similar share one of their rarest items, so only
+    groups that meet there, and whose sizes allow it, are compared in full.
+    """
+    rows = items.select(F.col(group).alias("group"), F.col(item).alias("item")).where("group IS NOT NULL AND item IS NOT NULL").distinct()
+    counts = rows.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    sets = rows.join(counts, "item").groupBy("group").agg(F.array_sort(F.collect_list(F.struct("n", "item"))).alias("_items")).where(F.size("_items") >= least)
+    rarest = F.slice("_items", F.lit(1), F.expr(f"int(size(_items) * {100 - percent} div 100 + 1)"))
+    keyed = sets.select("group", F.col("_items.item").alias("items"), F.explode(F.filter(rarest, lambda i: i["n"] > 1)).alias("_rare")).select("_rare.item", "group", "items")
+    met = join_in_parts(keyed, keyed.select("item", F.col("group").alias("other"), F.col("items").alias("others")), "item").where(
+        f"group < other AND 100 * least(size(items), size(others)) >= {percent} * greatest(size(items), size(others))")
+    shared = met.withColumn("shared", F.size(F.array_intersect("items", "others")).cast("long")).withColumn("united", F.expr("size(items) + size(others) - shared"))
+    return shared.where(f"100 * shared >= {percent} * united").select(F.col("group").alias(group), "other", "shared", "united").distinct()

@@ -17,21 +17,27 @@ from scorelens.scores import TOMATOMETER
 from scorelens.sources.tables import read_table
 
 MATCHES, MIN_COMMON = 3, 10
+SETTLED_WITHIN = 10
 
 
-def latest_reviews(reviews: DataFrame) -> DataFrame:
-    """(criticID, movieID, rating, fresh) of the current reviews.
+def daily_reviews(reviews: DataFrame) -> DataFrame:
+    """One review per critic, film and day: its ``rating``, and ``_verdict`` (2 positive, 1 negative, 0 none).
 
     The rows are shuffled once, by critic and film; hash aggregates then narrow
-    them down to the latest day, the highest rating and the best verdict.
+    them down to the highest rating and the best verdict of each day.
     """
     keys = ["criticID", "movieID"]
     verdict = F.when(F.col("fresh"), 2).when(~F.col("fresh"), 1).otherwise(0)
     rows = reviews.select(*keys, "reviewed_on", "rating", verdict.alias("_verdict")).repartition(*keys)
     per_rating = rows.groupBy(*keys, "reviewed_on", "rating").agg(F.max("_verdict").alias("_verdict"))
     lowest = F.coalesce("rating", F.lit(float("-inf")))
-    per_day = per_rating.groupBy(*keys, "reviewed_on").agg(F.max_by("_verdict", lowest).alias("_verdict"), F.max("rating").alias("rating"))
-    latest = per_day.groupBy(*keys).agg(F.max_by("rating", "reviewed_on").alias("rating"), F.max_by("_verdict", "reviewed_on").alias("_verdict"))
+    return per_rating.groupBy(*keys, "reviewed_on").agg(F.max_by("_verdict", lowest).alias("_verdict"), F.max("rating").alias("rating"))
+
+
+def latest_reviews(reviews: DataFrame) -> DataFrame:
+    """(criticID, movieID, rating, fresh) of the current reviews."""
+    keys = ["criticID", "movieID"]
+    latest = daily_reviews(reviews).groupBy(*keys).agg(F.max_by("rating", "reviewed_on").alias("rating"), F.max_by("_verdict", "reviewed_on").alias("_verdict"))
     return latest.select(*keys, "rating", F.when(F.col("_verdict") > 0, F.col("_verdict") == 2).alias("fresh"))
 
 
@@ -48,6 +54,29 @@ def tomatometer_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return films.select("id", "title", F.coalesce("reviews", F.lit(0)).alias("reviews"), F.coalesce("fresh", F.lit(0)).alias("fresh"), score.alias("score"), "stored_score", (score - F.col("stored_score")).alias("shift"))
 
 
+def tomatometer_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After how many reviews each film's Tomatometer stayed within ten points of its latest value.
+
+    A revision replaces the critic's earlier review from its own day on, so each
+    review counts as a change against the one before it. Running sums of the
+    daily changes then give every day's score without reading any review twice.
+    """
+    days = daily_reviews(read_table(spark, data_dir, "critic_reviews", CRITIC_REVIEWS))
+    before = F.lag("_verdict", 1, 0).over(Window.partitionBy("criticID", "movieID").orderBy("reviewed_on"))
+    changes = days.withColumn("_before", before).groupBy("movieID", "reviewed_on").agg(*(
+        F.sum(F.expr(f"int(_verdict >= {least}) - int(_before >= {least})")).alias(name) for name, least in (("_reviews", 1), ("_fresh", 2))))
+    film = Window.partitionBy("movieID").orderBy("reviewed_on")
+    whole = film.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scores = changes.select("movieID", "reviewed_on", F.sum("_reviews").over(film).alias("reviews"), F.sum("_fresh").over(film).alias("_fresh")).withColumn(
+        "score", F.bround(F.try_divide(100 * F.col("_fresh"), F.col("reviews")), 0))
+    latest = scores.withColumn("_latest", F.last("score").over(whole)).where("_latest IS NOT NULL")
+    away = F.coalesce(F.abs(F.col("score") - F.col("_latest")) > SETTLED_WITHIN, F.lit(True))
+    settled = latest.withColumn("_away", F.max(F.when(away, F.col("reviewed_on"))).over(whole)).where("_away IS NULL OR reviewed_on > _away")
+    return settled.groupBy("movieID").agg(
+        F.max_by("reviews", "reviewed_on").alias("reviews"), F.max_by("score", "reviewed_on").alias("score"),
+        F.min("reviewed_on").alias("settled_on"), F.min_by("reviews", "reviewed_on").alias("settled_reviews"))
+
+
 def critic_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per critic, the distance of their ratings from fellow critics' and from the users' scores.
 
@@ -89,6 +118,17 @@ s AS (SELECT id, title, coalesce(reviews, 0) AS reviews, coalesce(fresh, 0) AS f
   FROM catalogue LEFT JOIN n ON id = movieID)
 SELECT *, score - stored_score AS shift FROM s"""
 
+TOMATOMETER_SETTLING_SQL = """WITH days AS (SELECT DISTINCT movieID, reviewed_on AS day FROM critic_reviews),
+r AS (SELECT d.movieID, day, fresh FROM days d JOIN critic_reviews c ON d.movieID = c.movieID AND reviewed_on <= day
+  QUALIFY row_number() OVER (PARTITION BY d.movieID, day, criticID ORDER BY reviewed_on DESC, rating DESC NULLS LAST, fresh DESC NULLS LAST) = 1),
+n AS (SELECT movieID, day, count(fresh) AS reviews, CASE WHEN count(fresh) > 0 THEN round_even(100 * count(*) FILTER (fresh) / count(fresh), 0) END AS score
+  FROM r GROUP BY ALL),
+l AS (SELECT movieID, reviews, score FROM n QUALIFY row_number() OVER (PARTITION BY movieID ORDER BY day DESC) = 1),
+a AS (SELECT n.movieID, max(day) AS away FROM n JOIN l ON n.movieID = l.movieID WHERE n.score IS NULL OR abs(n.score - l.score) > 10 GROUP BY ALL)
+SELECT l.movieID, l.reviews, l.score, min(day) AS settled_on, arg_min(n.reviews, day) AS settled_reviews
+FROM l JOIN n ON l.movieID = n.movieID LEFT JOIN a ON l.movieID = a.movieID
+WHERE l.score IS NOT NULL AND (away IS NULL OR day > away) GROUP BY ALL"""
+
 CRITIC_AGREEMENT_SQL = f"""WITH {_REVIEWS}, {LATEST_CTE_SQL},
 u AS (SELECT movieID, avg(rating) * 20 AS user_score FROM latest GROUP BY movieID),
 r AS (SELECT criticID, movieID, 10 * rating AS score FROM reviews WHERE rating IS NOT NULL),
