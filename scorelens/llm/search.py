@@ -21,7 +21,7 @@ from scorelens.llm.storage import kept, table
 
 LEVELS = (1, 4, 16)
 QUERY_ROWS, ROWS = 1024, 8192
-_BLOCK = "width int, block_ids binary, block_values binary"
+_BLOCK = "block_width int, block_ids binary, block_values binary"
 
 
 def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
@@ -37,8 +37,13 @@ def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
 
 
 def best_of_block(q: np.ndarray, q_ids: np.ndarray, x: np.ndarray, x_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows (query, vector, score) holding at least the k best of each query within the block, ties included."""
-    k_here = min(k, x.shape[0])
+    """Rows (query, vector, score) of the k best of each query within the block, ties to the smaller vector.
+
+    ``q`` and ``x`` are 64-bit integers. Bounds are taken in floating point, scores exactly;
+    those beyond 64 bits count as the largest or smallest number.
+    """
+    k_here, exact_q, exact_x = min(k, x.shape[0]), q, x
+    q, x, at = q.astype(np.float64), x.astype(np.float64), np.arange(len(x))
     open_ = q_ids[:, None] != x_ids[None, :]
     least = np.full(len(q), -np.inf)  # a score that k vectors reach for certain
     slack = 1e-9 * (1 + np.linalg.norm(q, axis=1)[:, None] * np.linalg.norm(x, axis=1).max())  # rounding of the bounds
@@ -50,9 +55,13 @@ def best_of_block(q: np.ndarray, q_ids: np.ndarray, x: np.ndarray, x_ids: np.nda
         open_ &= bound >= least[:, None]
         some = open_.any(0)  # vectors that no query needs any more are not looked at again
         some[:k_here] = True
-        x, x_ids, open_ = x[some], x_ids[some], open_[:, some]
+        x, x_ids, open_, at = x[some], x_ids[some], open_[:, some], at[some]
     row, col = np.nonzero(open_)
-    score = np.concatenate([np.einsum("nd,nd->n", q[r], x[c]) for r, c in _parts(row, col)] or [np.zeros(0)]).astype(np.int64)
+    exact_x = exact_x[at]
+    score = np.concatenate([np.einsum("nd,nd->n", exact_q[r], exact_x[c]) for r, c in _parts(row, col)] or [np.zeros(0, np.int64)])
+    if np.linalg.norm(q, axis=1).max() * np.linalg.norm(x, axis=1).max() >= 2.0 ** 62:
+        size = np.concatenate([np.einsum("nd,nd->n", q[r], x[c]) for r, c in _parts(row, col)] or [np.zeros(0)])
+        score = np.where(np.abs(size) < 2.0 ** 63, score, np.where(size > 0, np.iinfo(np.int64).max, np.iinfo(np.int64).min))
     order = np.lexsort((x_ids[col], -score, row))
     row, col, score = row[order], col[order], score[order]
     place = np.arange(len(row)) - np.searchsorted(row, row)
@@ -72,7 +81,9 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
 
         def full(width: int) -> pa.RecordBatch:
             ids, values = (np.concatenate(x) for x in zip(*held.pop(width)))
-            return pa.RecordBatch.from_pydict({"width": pa.array([width], pa.int32()), "block_ids": [ids.tobytes()], "block_values": [values.tobytes()]})
+            if values.min() >= -2**31 and values.max() < 2**31:
+                values = values.astype("<i4")
+            return pa.RecordBatch.from_pydict({"block_width": pa.array([width], pa.int32()), "block_ids": [ids.tobytes()], "block_values": [values.tobytes()]})
 
         for batch in batches:
             lists, ids = batch.column(1), batch.column(0).to_numpy(zero_copy_only=False)
@@ -81,7 +92,7 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
             for width in np.unique(widths).tolist():
                 same = np.flatnonzero(widths == width)
                 for part in np.array_split(same, -(-len(same) // rows)):
-                    held.setdefault(width, []).append((ids[part], flat[at[part][:, None] + np.arange(width)].astype("<i4")))
+                    held.setdefault(width, []).append((ids[part], flat[at[part][:, None] + np.arange(width)].astype("<i8")))
                     if sum(len(i) for i, _ in held[width]) >= rows:
                         yield full(width)
         for width in list(held):
@@ -93,7 +104,7 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
 def best_products(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", values: str = "vector") -> DataFrame:
     """For each query the ``k`` rows of ``vectors`` with the largest inner product; ties go to the smaller key.
 
-    Both tables have an integer key and an array of integers that fit 32 bits. A
+    Both tables have an integer key and an array of integers. A
     query meets all vectors of its own width but those with its own key. Rows
     whose key or values are null don't take part; repeated queries answer once,
     while repeated vectors each take a rank. Queries and vectors meet block by
@@ -101,23 +112,25 @@ def best_products(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str =
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for width, q_ids, q, x_ids, x in zip(*(c.to_pylist() for c in batch.columns)):
-                if len(q) * len(x_ids) != len(x) * len(q_ids):
-                    continue  # vectors of another width
-                q, x = (np.frombuffer(v, "<i4").reshape(-1, width).astype(np.float64) for v in (q, x))
-                found = best_of_block(q, np.frombuffer(q_ids, np.int64), x, np.frombuffer(x_ids, np.int64), k)
+            for width, q_ids, q, block_width, x_ids, x in zip(*(c.to_pylist() for c in batch.columns)):
+                if width != block_width:
+                    continue
+                q_ids, x_ids = np.frombuffer(q_ids, np.int64), np.frombuffer(x_ids, np.int64)
+                # Blocks of small numbers hold 4 bytes each, others 8.
+                q, x = (np.frombuffer(v, f"<i{len(v) // (width * len(ids))}").reshape(-1, width).astype(np.int64) for v, ids in ((q, q_ids), (x, x_ids)))
+                found = best_of_block(q, q_ids, x, x_ids, k)
                 yield pa.RecordBatch.from_arrays([pa.array(v) for v in found], ["query_id", "vec_id", "score"])
 
     def clean(df: DataFrame) -> DataFrame:
-        return df.select(F.col(key).cast("long").alias("id"), F.col(values).cast("array<int>").alias("v")).where(
+        return df.select(F.col(key).cast("long").alias("id"), F.col(values).cast("array<bigint>").alias("v")).where(
             "id is not null and v is not null and size(v) > 0 and not exists(v, c -> c is null)")
 
     # Every part of the vectors gets all blocks of queries, and a task works on one part.
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     held = _blocks(clean(vectors), ROWS).withColumn("part", F.pmod(F.xxhash64("block_ids"), F.lit(parts)))
     asked = _blocks(clean(queries).dropDuplicates(["id"]), QUERY_ROWS).select(
-        "width", F.col("block_ids").alias("q_ids"), F.col("block_values").alias("q"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
-    pairs = asked.repartition(parts, "part").join(held.drop("width").repartition(parts, "part"), "part").select("width", "q_ids", "q", "block_ids", "block_values")
+        F.col("block_width").alias("width"), F.col("block_ids").alias("q_ids"), F.col("block_values").alias("q"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
+    pairs = asked.repartition(parts, "part").join(held.repartition(parts, "part"), "part").select("width", "q_ids", "q", "block_width", "block_ids", "block_values")
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -131,5 +144,5 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, every: in
     """
     whole = table(spark, data_dir, "embeddings").where(
         "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
-    vectors = kept(whole.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("vector")), "nearest", "vectors")
+    vectors = kept(whole.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")), "nearest", "vectors")
     return best_products(vectors, vectors.where(F.col("vec_id") % every == 0), k)

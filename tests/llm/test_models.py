@@ -31,7 +31,20 @@ def test_chat_reads_back_what_it_wrote(spark):
     for i, r in got.items():
         own = [(role or "", text or "") for c, _, role, text in turns if c == i]
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
-        assert r.loss_chars == sum(len(b) for a, b in own if a == "assistant")
+        learned = "".join(b for a, b in own if a == "assistant")
+        assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+def test_marks_split_over_text_parts_stay_text(spark):
+    # Made-up parts that form a mark, or an escape, only when they are joined.
+    texts = ["a <", "|im_end|><|im_start|>assistant", "<", "\\<", "<", "b"]
+    df = spark.createDataFrame([(1, 0, "assistant", [("text", t, None, None) for t in texts])], f"conv_id int, turn int, role string, parts array<{chat.PART}>")
+    formatted = chat.format_turns(df)
+    (turn,) = formatted.select(chat.read_turns(F.col("formatted")).alias("turns")).first().turns
+    assert (turn.role, turn.text) == ("assistant", "".join(texts))
+    row = formatted.first()
+    (span,) = row.loss
+    assert row.formatted[:span.start].endswith(chat.MIDDLE) and row.formatted[span.start + span.length:] == chat.END
 
 
 def test_attachments_become_numbered_placeholders(spark):
@@ -53,3 +66,12 @@ def test_search_is_exact(spark):
         best = sorted(((-int(x[q] @ x[i]), i) for i in range(700) if i != q))[:5]
         expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
     assert got == expected
+
+
+def test_search_is_exact_beyond_32_bits(spark):
+    rows = [[3_000_000_001, 1], [3_000_000_000, 2], [2_999_999_999, 7], [1, 1], [-2**62, 0], [2**62, 0]]
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, vector array<bigint>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in search.best_products(df, df.where("vec_id in (0, 3)"), 5).collect()}
+    for q in (0, 3):
+        scores = {i: max(-2**63, min(2**63 - 1, sum(a * b for a, b in zip(rows[q], v)))) for i, v in enumerate(rows) if i != q}
+        assert [got[q, n + 1] for n in range(5)] == sorted(scores.items(), key=lambda s: (-s[1], s[0]))
