@@ -116,7 +116,7 @@ def latent_terms(docs: DataFrame, items: Items, rank: int = RANK) -> np.ndarray:
     random = np.random.default_rng(11).standard_normal((n, rank)).astype(np.float32)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, product, found, steps = Powers(), np.zeros((rank, n)), np.zeros(n), 0
+        powers, product, found, steps = Powers(), np.zeros((n, rank)), np.zeros(n), 0
         for batch in batches:
             for _, data, offsets in text_slices(batch, "text"):
                 words, bounds = word_hashes(data, offsets, powers)
@@ -125,11 +125,14 @@ def latent_terms(docs: DataFrame, items: Items, rank: int = RANK) -> np.ndarray:
                 if len(at):
                     step, term = _steps(at, term, bounds)
                     passages, sums = _passages(step, random[term])
-                    both = sums[np.searchsorted(passages, step)] + sums[np.searchsorted(passages, step - 1)]
-                    for place, column in enumerate(np.ascontiguousarray(both.T)):
-                        product[place] += np.bincount(term, column, n)
                     found += np.bincount(term, minlength=n)
-        yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId() % 64], pa.int32()), "sums": [np.column_stack((product.T, found, np.full(n, steps))).tobytes()]})
+                    order = np.argsort(term, kind="stable")
+                    step, term = step[order], term[order]
+                    both = np.searchsorted(passages, np.column_stack((step - 1, step)))
+                    first = np.flatnonzero(np.append(True, term[1:] != term[:-1]))
+                    for of, rows in zip(term[first], np.split(both, first[1:])):  # a term's passages stay in the processor's cache
+                        product[of] += sums[rows.ravel()].sum(0)
+        yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId() % 64], pa.int32()), "sums": [np.column_stack((product, found, np.full(n, steps))).tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
