@@ -26,10 +26,11 @@ def peer_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     No two films are paired. Films are counted by genre set, year and score, and
     for every combination of a film's genres the films that have all of it are
     added or taken away by turns, so that one sharing several genres counts once.
+    These counts compress well but are many, so no join copies them to every task.
     """
     genres = read_table(spark, data_dir, "genres").select("movieID", F.lower(F.trim("genre")).alias("genre")).where("genre IS NOT NULL")
     sets = genres.groupBy("movieID").agg(F.array_sort(F.collect_set("genre")).alias("genres"))
-    films = catalogue(spark, data_dir).join(sets, F.col("id") == F.col("movieID")).select("id", "year", "genres", F.inline(_scores("Rating"))).where("score IS NOT NULL")
+    films = catalogue(spark, data_dir).join(sets.hint("merge"), F.col("id") == F.col("movieID")).select("id", "year", "genres", F.inline(_scores("Rating"))).where("score IS NOT NULL")
     kind = ["genres", "year", "Rating", "score"]
     combination = F.explode(F.expr("transform(sequence(1L, shiftleft(1L, size(genres)) - 1), m -> filter(genres, (g, i) -> getbit(m, i) = 1))")).alias("all_of")
     combined = films.groupBy(*kind).agg(F.count(F.lit(1)).alias("n")).select(*kind, "n", combination)
@@ -38,10 +39,10 @@ def peer_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     peers = Window.partitionBy("all_of", "year", "Rating")
     counts = counts.withColumn("upto", F.sum("equal").over(peers.orderBy("score"))).withColumn("peers", F.sum("equal").over(peers))
     sign = F.when(F.size("all_of") % 2 == 1, 1).otherwise(-1)
-    totals = combined.drop("n").join(counts, ["all_of", "year", "Rating", "score"]).groupBy(*kind).agg(*(F.sum(sign * F.col(c)).alias(c) for c in ("equal", "upto", "peers")))
+    totals = combined.drop("n").join(counts.hint("merge"), ["all_of", "year", "Rating", "score"]).groupBy(*kind).agg(*(F.sum(sign * F.col(c)).alias(c) for c in ("equal", "upto", "peers")))
     # The film itself is among those with an equal score.
     lower_and_half = F.col("upto") - F.col("equal") + (F.col("equal") - 1) / 2
-    return films.join(totals, kind).select("id", "Rating", (F.col("peers") - 1).alias("peers"), F.try_divide(lower_and_half, F.col("peers") - 1).alias("standing"))
+    return films.join(totals.hint("merge"), kind).select("id", "Rating", (F.col("peers") - 1).alias("peers"), F.try_divide(lower_and_half, F.col("peers") - 1).alias("standing"))
 
 
 def preference_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

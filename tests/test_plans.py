@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from scorelens.plans import catalogue, people, ratings
+from scorelens.plans import catalogue, people, ratings, standings
 
 PLAN_MODULES = ["catalogue", "people", "gaps", "trends", "agreement", "quality", "ratings"]
 # Jobs that write or iterate run actions when called; their plans are checked through their parts.
@@ -73,3 +73,9 @@ def test_no_sort_inside_a_plan(spark, sf_small, name):
     module = next(m for m in (gaps, trends, agreement) if hasattr(m, name))
     plan = _plan(getattr(module, name)(spark, sf_small))
     assert "rangepartitioning" not in plan
+
+
+def test_standings_copy_no_table_to_every_task(spark, sf_small):
+    df = standings.peer_standing(spark, sf_small)
+    assert df.collect()
+    assert "Broadcast" not in _plan(df).split("Initial Plan")[0]
