@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelens.operators.joins import join_in_parts, with_at_least
+from scorelens.operators.joins import dealt, join_in_parts, with_at_least
 from scorelens.plans.catalogue import CATALOGUE_CTE_SQL, catalogue
 from scorelens.plans.ratings import LATEST_CTE_SQL, current_ratings, movie_rating_summary
 from scorelens.schemas import CRITIC_REVIEWS
@@ -23,12 +23,12 @@ SETTLED_WITHIN = 10
 def daily_reviews(reviews: DataFrame) -> DataFrame:
     """One review per critic, film and day: its ``rating``, and ``_verdict`` (2 positive, 1 negative, 0 none).
 
-    The rows are shuffled once, by critic and film; hash aggregates then narrow
+    The rows are shuffled once, by critic and film, into tasks of bounded size; hash aggregates then narrow
     them down to the highest rating and the best verdict of each day.
     """
     keys = ["criticID", "movieID"]
     verdict = F.when(F.col("fresh"), 2).when(~F.col("fresh"), 1).otherwise(0)
-    rows = reviews.select(*keys, "reviewed_on", "rating", verdict.alias("_verdict")).repartition(*keys)
+    rows = dealt(reviews.select(*keys, "reviewed_on", "rating", verdict.alias("_verdict")), *keys, rows=reviews.count())
     per_rating = rows.groupBy(*keys, "reviewed_on", "rating").agg(F.max("_verdict").alias("_verdict"))
     lowest = F.coalesce("rating", F.lit(float("-inf")))
     return per_rating.groupBy(*keys, "reviewed_on").agg(F.max_by("_verdict", lowest).alias("_verdict"), F.max("rating").alias("rating"))
