@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelens.operators.joins import join_in_parts, with_at_least
+from scorelens.operators.joins import with_at_least
+from scorelens.operators.pairs import common_sums
 from scorelens.operators.ratings import fit_offsets
 from scorelens.plans.catalogue import catalogue
 from scorelens.plans.ratings import BIAS_REG, LATEST_CTE_SQL, MIN_RATERS, current_ratings
@@ -19,17 +20,15 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten films that common users rate most like each film.
 
     Ratings count by their distance from the user's mean. Films with too few
-    raters leave before films are paired, and the films of a very active user are
-    cut into parts that meet in different tasks.
+    raters leave before films are paired, and only pairs with enough common users
+    leave the task that counted them.
     """
-    shared_dir(spark)
     current = current_ratings(spark, data_dir).select("userID", "movieID", "rating")
     means = current.groupBy("userID").agg(F.avg("rating").alias("_mean"))
     rated = current.join(means, "userID").select("userID", "movieID", (F.col("rating") - F.col("_mean")).alias("x"))
-    films = with_at_least(rated, "movieID", MIN_RATERS).checkpoint()
-    both = join_in_parts(films, films.select("userID", F.col("movieID").alias("other_id"), F.col("x").alias("y")), "userID").where("movieID < other_id")
-    pairs = both.groupBy("movieID", "other_id").agg(F.count(F.lit(1)).alias("common"), F.sum(F.expr("x * y")).alias("_xy"), F.sum(F.expr("x * x")).alias("_xx"), F.sum(F.expr("y * y")).alias("_yy"))
-    similar = pairs.where((F.col("common") >= MIN_RATERS) & (F.col("_xx") * F.col("_yy") > 0)).withColumn("similarity", F.round(F.expr("_xy / sqrt(_xx * _yy)"), 6))
+    films = with_at_least(rated, "movieID", MIN_RATERS)
+    pairs = common_sums(films, None, "userID", "x", MIN_RATERS, lambda x, y: [x * y, x * x, y * y], ["_xy", "_xx", "_yy"]).withColumnsRenamed({"left_id": "movieID", "right_id": "other_id"})
+    similar = pairs.where(F.col("_xx") * F.col("_yy") > 0).withColumn("similarity", F.round(F.expr("_xy / sqrt(_xx * _yy)"), 6))
     sides = [F.struct(F.col(a).alias("movieID"), F.col(b).alias("other_id")) for a, b in (("movieID", "other_id"), ("other_id", "movieID"))]
     from_each = similar.select(F.explode(F.array(*sides)).alias("_pair"), "common", "similarity").select("_pair.*", "common", "similarity")
     rank = F.row_number().over(Window.partitionBy("movieID").orderBy(F.desc("similarity"), "other_id"))

@@ -5,9 +5,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scorelens.operators.itemsets import frequent_sets
-from scorelens.operators.joins import join_in_parts
+from scorelens.operators.joins import dealt, join_in_parts
+from scorelens.operators.pairs import common_sums
 from scorelens.plans import ratings, tastes
 
 
@@ -73,3 +75,29 @@ def test_user_levels_equal_the_exact_offsets(spark, sf_small):
     got = {r.userID: (r.ratings, r.level) for r in tastes.user_taste_clusters(spark, sf_small).collect()}
     assert set(got) == set(users.tolist())
     assert all(got[i][0] == n and abs(got[i][1] - mean - o) < 1e-3 * (mean + o) for i, n, o in zip(users.tolist(), np.bincount(u).tolist(), a.tolist()))
+
+
+@pytest.mark.parametrize("block_rows, split_rows", [(10_000, 10_000), (60, 10_000), (60, 9)])
+def test_common_sums_equal_comparing_all_pairs(spark, block_rows, split_rows):
+    draw = random.Random(block_rows + split_rows)
+    sides = [{(draw.randint(1, 25), draw.randint(1, 12)): float(draw.randint(-3, 6)) for _ in range(250)} for _ in range(2)]
+    left, right = (spark.createDataFrame([(k, i, v) for (k, i), v in side.items()], "k long, id int, v double") for side in sides)
+
+    def sums(x, y):
+        return [x * y, abs(x - y), x]
+
+    for other in (None, right):
+        second = sides[0 if other is None else 1]
+        expected = {}
+        for i, j in itertools.product(range(1, 13), repeat=2):
+            both = [(sides[0][k, i], second[k, j]) for k in range(1, 26) if (k, i) in sides[0] and (k, j) in second]
+            if len(both) >= 8 and (other is not None or i < j):
+                expected[i, j] = (len(both), sum(x * y for x, y in both), sum(abs(x - y) for x, y in both), sum(x for x, _ in both))
+        got = common_sums(left, other, "k", "v", 8, sums, ["xy", "apart", "x"], block_rows, split_rows)
+        assert {tuple(r[:2]): tuple(r[2:]) for r in got.collect()} == expected and expected
+
+
+def test_rows_are_dealt_to_more_tasks_as_they_grow(spark):
+    rows = spark.range(1000).selectExpr("id % 100 AS k", "id")
+    parts = dealt(rows, "k", most=50).groupBy(F.spark_partition_id()).agg(F.count_distinct("k").alias("keys"), F.count("id").alias("n")).collect()
+    assert len(parts) > 10 and sum(p["keys"] for p in parts) == 100 and sum(p["n"] for p in parts) == 1000
