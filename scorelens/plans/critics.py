@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelens.operators.joins import dealt, join_in_parts, with_at_least
+from scorelens.operators.joins import dealt, with_at_least
+from scorelens.operators.pairs import common_sums
 from scorelens.plans.catalogue import CATALOGUE_CTE_SQL, catalogue
 from scorelens.plans.ratings import LATEST_CTE_SQL, current_ratings, movie_rating_summary
 from scorelens.schemas import CRITIC_REVIEWS
@@ -96,15 +97,15 @@ def critic_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def critic_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three critics whose ratings of common films lie closest to each user's own.
 
-    Users and critics meet only over films that both rated. Ratings of popular
-    films are cut into parts, so their many pairs spread over tasks.
+    Blocks of users meet blocks of critics, and only pairs with enough common
+    films leave them.
     """
-    users = with_at_least(current_ratings(spark, data_dir).select("movieID", "userID", (20 * F.col("rating")).alias("own")), "userID", MIN_COMMON)
-    reviews = current_reviews(spark, data_dir).where("rating IS NOT NULL").select("movieID", "criticID", (10 * F.col("rating")).alias("theirs"))
-    common = join_in_parts(users, with_at_least(reviews, "criticID", MIN_COMMON), "movieID")
-    pairs = common.groupBy("userID", "criticID").agg(F.count(F.lit(1)).alias("films"), F.round(F.avg(F.abs(F.col("own") - F.col("theirs"))), 6).alias("distance"))
+    users = with_at_least(current_ratings(spark, data_dir).select("movieID", "userID", (20 * F.col("rating")).alias("score")), "userID", MIN_COMMON)
+    reviews = current_reviews(spark, data_dir).where("rating IS NOT NULL").select("movieID", "criticID", (10 * F.col("rating")).alias("score"))
+    common = common_sums(users, with_at_least(reviews, "criticID", MIN_COMMON), "movieID", "score", MIN_COMMON, lambda own, theirs: [abs(own - theirs)], ["apart"])
+    pairs = common.select(F.col("left_id").alias("userID"), F.col("right_id").alias("criticID"), F.col("common").alias("films"), F.round(F.col("apart") / F.col("common"), 6).alias("distance"))
     rank = F.row_number().over(Window.partitionBy("userID").orderBy("distance", F.desc("films"), "criticID"))
-    return pairs.where(F.col("films") >= MIN_COMMON).withColumn("rank", rank).where(F.col("rank") <= MATCHES).select("userID", "rank", "criticID", "films", "distance")
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= MATCHES).select("userID", "rank", "criticID", "films", "distance")
 
 
 _REVIEWS = """reviews AS (SELECT * FROM critic_reviews QUALIFY row_number() OVER (PARTITION BY criticID, movieID
