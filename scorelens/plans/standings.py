@@ -7,12 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorelens.operators.joins import dealt
 from scorelens.plans.catalogue import CATALOGUE_CTE_SQL, catalogue
-from scorelens.plans.ratings import LATEST_CTE_SQL, current_ratings
+from scorelens.plans.ratings import LATEST_CTE_SQL, current_ratings, ratings
 from scorelens.scores import SYSTEMS
 from scorelens.sources.tables import read_table
 
 PEER_YEARS = 2
+# Each rating becomes a row per scoring system and level of rating.
+RATINGS_PER_TASK = 200_000
 
 
 def _scores(name: str):
@@ -50,11 +53,13 @@ def preference_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A user's films are counted by rating and score. For each rating, running
     counts over the scores tell how many films with a lower rating have a lower
-    score, so the pairs are counted without being made.
+    score, so the pairs are counted without being made. Users are dealt out once,
+    to tasks of bounded size, and each one's films are counted in place.
     """
     by_all = reduce(lambda a, b: a & b, (s.rated_with_score() for s in SYSTEMS))
     films = catalogue(spark, data_dir).where(by_all).select(F.col("id").alias("movieID"), _scores("system").alias("_scores"))
-    rated = current_ratings(spark, data_dir).where("rating IS NOT NULL").join(films, "movieID").select("userID", "rating", F.inline("_scores"))
+    judged = current_ratings(spark, data_dir).where("rating IS NOT NULL").join(films, "movieID").select("userID", "rating", "_scores")
+    rated = dealt(judged, "userID", rows=ratings(spark, data_dir).count(), most=RATINGS_PER_TASK).select("userID", "rating", F.inline("_scores"))
     counts = rated.groupBy("userID", "system", "rating", "score").agg(F.count(F.lit(1)).alias("n"))
     own = ["userID", "system"]
     levels = F.collect_set("rating").over(Window.partitionBy(*own))
