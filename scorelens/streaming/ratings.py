@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorelens.operators.joins import dealt
 from scorelens.operators.ratings import latest_versions, utc_day
 from scorelens.schemas import RAW_SCHEMAS
 from scorelens.session import read_if_written, run_dir
@@ -179,7 +180,7 @@ def merge_rating_batch(spark: SparkSession, store: str, batch: DataFrame, batch_
     of the store, and nothing is deleted. Reading the store counts each version
     once, so a replayed batch or rows applied again change nothing.
     """
-    versions = batch.where(F.col("rating").isNotNull()).select(*RATING_COLUMNS).distinct()
+    versions = dealt(batch.where(F.col("rating").isNotNull()).select(*RATING_COLUMNS), "userID", "movieID", rows=batch.count()).distinct()
     versions.write.parquet(_attempt_dir(store, batch_id))
 
 

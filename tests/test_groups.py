@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from scorelens.operators.itemsets import frequent_sets
 from scorelens.operators.joins import dealt, join_in_parts
 from scorelens.operators.pairs import common_sums
-from scorelens.plans import ratings, tastes
+from scorelens.plans import critics, ratings, tastes
+from scorelens.streaming import ratings as streams
 
 
 @pytest.mark.parametrize("most", [1, 7, 1000])
@@ -101,3 +102,14 @@ def test_rows_are_dealt_to_more_tasks_as_they_grow(spark):
     rows = spark.range(1000).selectExpr("id % 100 AS k", "id")
     parts = dealt(rows, "k", most=50).groupBy(F.spark_partition_id()).agg(F.count_distinct("k").alias("keys"), F.count("id").alias("n")).collect()
     assert len(parts) > 10 and sum(p["keys"] for p in parts) == 100 and sum(p["n"] for p in parts) == 1000
+
+
+@pytest.mark.parametrize("module, job, keys", [
+    (streams, "latest_user_ratings", ("userID", "movieID")), (critics, "tomatometer_settling", ("movieID",)), (critics, "critic_agreement", ("movieID",))])
+def test_jobs_deal_their_rows_to_tasks_of_bounded_size(spark, sf_small, monkeypatch, module, job, keys):
+    def rows():
+        return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in getattr(module, job)(spark, sf_small).collect()), key=repr)
+
+    want, asked = rows(), []
+    monkeypatch.setattr(module, "dealt", lambda df, *by, rows: asked.append(by) or dealt(df, *by, rows=rows, most=300))
+    assert rows() == want and keys in asked
