@@ -62,9 +62,11 @@ def tomatometer_settling(spark: SparkSession, data_dir: str) -> DataFrame:
     review counts as a change against the one before it. Running sums of the
     daily changes then give every day's score without reading any review twice.
     """
-    days = daily_reviews(read_table(spark, data_dir, "critic_reviews", CRITIC_REVIEWS))
+    reviews = read_table(spark, data_dir, "critic_reviews", CRITIC_REVIEWS)
     before = F.lag("_verdict", 1, 0).over(Window.partitionBy("criticID", "movieID").orderBy("reviewed_on"))
-    changes = days.withColumn("_before", before).groupBy("movieID", "reviewed_on").agg(*(
+    days = daily_reviews(reviews).select("movieID", "reviewed_on", "_verdict", before.alias("_before"))
+    # Films are dealt out once, to tasks of bounded size, and stay there for all that follows.
+    changes = dealt(days, "movieID", rows=reviews.count()).groupBy("movieID", "reviewed_on").agg(*(
         F.sum(F.expr(f"int(_verdict >= {least}) - int(_before >= {least})")).alias(name) for name, least in (("_reviews", 1), ("_fresh", 2))))
     film = Window.partitionBy("movieID").orderBy("reviewed_on")
     whole = film.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
