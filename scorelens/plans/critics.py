@@ -86,7 +86,8 @@ def critic_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     The mean of a film's other critics comes from the film's sum and count less the
     critic's own rating, so no two reviews are ever paired.
     """
-    scored = current_reviews(spark, data_dir).where("rating IS NOT NULL").select("criticID", "movieID", (10 * F.col("rating")).alias("score"))
+    rows = read_table(spark, data_dir, "critic_reviews", CRITIC_REVIEWS).count()
+    scored = dealt(current_reviews(spark, data_dir).where("rating IS NOT NULL").select("criticID", "movieID", (10 * F.col("rating")).alias("score")), "movieID", rows=rows)
     films = scored.groupBy("movieID").agg(F.sum("score").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     users = movie_rating_summary(spark, data_dir).select("movieID", "user_score")
     others = F.try_divide(F.col("_sum") - F.col("score"), F.col("_n") - 1)
