@@ -34,3 +34,12 @@ def test_merging_twice_changes_nothing(spark, odd_dir, scratch):
         assert tuple(again[r.table]) == (r.table, r.written, 0, 0, r.written)
         aside = spark.read.parquet(f"{scratch}/first/quarantine/{r.table}.parquet")
         assert aside.count() == r.orphans
+
+
+def test_merging_copies_no_ids_to_every_task(spark, sf_small, scratch, monkeypatch):
+    """The ids look small on disk at any size, so a plan that broadcasts them sends all through one machine."""
+    from pyspark.sql import DataFrameWriter
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: plans.append(self._df._jdf.queryExecution().executedPlan().toString()) or write(self, path))
+    merge_listings_into(spark, sf_small, f"{scratch}/merged")
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastExchange" in p for p in plans)
