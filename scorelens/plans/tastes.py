@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorelens.operators.blocks import UserBlocks
 from scorelens.operators.joins import with_at_least
 from scorelens.operators.pairs import common_sums
 from scorelens.operators.ratings import fit_offsets
@@ -66,7 +67,7 @@ def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shared_dir(spark)
     current = current_ratings(spark, data_dir).select("userID", "movieID", "rating").checkpoint()
-    mu, films = fit_offsets(current, "userID", "movieID", "rating", BIAS_REG)
+    mu, films = fit_offsets(UserBlocks(current, "userID", "movieID", "rating", current.count()), BIAS_REG)
     offset = F.sum(F.col("rating") - F.lit(mu) - F.col("b")) / (F.count(F.lit(1)) + BIAS_REG)
     users = current.join(films, "movieID").groupBy("userID").agg(F.count(F.lit(1)).alias("ratings"), offset.alias("_offset"))
     critics = catalogue(spark, data_dir).where("Metascore IS NOT NULL").select(F.col("id").alias("movieID"), "Metascore")
