@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelens.operators.blocks import UserBlocks
+from scorelens.operators.blocks import Block, UserBlocks
 from scorelens.operators.joins import with_at_least
 from scorelens.operators.pairs import common_sums
-from scorelens.operators.ratings import fit_offsets
+from scorelens.operators.ratings import fit_offsets, user_offsets
 from scorelens.plans.catalogue import catalogue
-from scorelens.plans.ratings import BIAS_REG, LATEST_CTE_SQL, MIN_RATERS, current_ratings
-from scorelens.session import shared_dir
+from scorelens.plans.ratings import BIAS_REG, LATEST_CTE_SQL, MIN_RATERS, current_ratings, ratings
 
 SIMILAR = 10
 CLUSTERS, STARTS = 4, 6
@@ -65,15 +66,20 @@ def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     A user's level is their offset from the joint fit of users and films, so it
     doesn't depend on which films they chose.
     """
-    shared_dir(spark)
-    current = current_ratings(spark, data_dir).select("userID", "movieID", "rating").checkpoint()
-    mu, films = fit_offsets(UserBlocks(current, "userID", "movieID", "rating", current.count()), BIAS_REG)
-    offset = F.sum(F.col("rating") - F.lit(mu) - F.col("b")) / (F.count(F.lit(1)) + BIAS_REG)
-    users = current.join(films, "movieID").groupBy("userID").agg(F.count(F.lit(1)).alias("ratings"), offset.alias("_offset"))
+    blocks = UserBlocks(current_ratings(spark, data_dir), "userID", "movieID", "rating", rows=ratings(spark, data_dir).count())
+    mu, films = fit_offsets(blocks, BIAS_REG)
     critics = catalogue(spark, data_dir).where("Metascore IS NOT NULL").select(F.col("id").alias("movieID"), "Metascore")
-    distance = F.avg(F.abs(20 * (F.col("rating") - F.col("_offset")) - F.col("Metascore")))
-    distances = current.join(critics, "movieID").join(users, "userID").groupBy("userID").agg(distance.alias("critic_distance"))
-    levels = users.join(distances, "userID", "left").select("userID", "ratings", (F.lit(mu) + F.col("_offset")).alias("level"), "critic_distance")
+
+    def levels_in(block: Block) -> dict:
+        offset = user_offsets(block, mu, BIAS_REG)
+        distance = np.abs(20 * (block.value - np.repeat(offset, block.counts)) - block.known["Metascore"][block.item])
+        judged = ~np.isnan(distance)
+        n = block.by_user(judged.astype(np.int64))
+        mean = block.by_user(np.where(judged, distance, 0.0)) / np.maximum(n, 1)
+        return {"userID": block.users, "ratings": block.counts, "level": mu + offset, "critic_distance": pa.array(mean, mask=n == 0)}
+
+    known = films.select("movieID", "b").join(critics, "movieID", "left")
+    levels = blocks.user_rows(levels_in, known, "userID long, ratings long, level double, critic_distance double")
     return cluster_points(levels.checkpoint(), ["level", "critic_distance"], CLUSTERS)
 
 
