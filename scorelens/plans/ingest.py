@@ -86,7 +86,8 @@ def field_profile(table: str, df: DataFrame) -> DataFrame:
 def import_table_directory(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Turn a directory of tab-separated tables into JSON Lines, load them back and register each for SQL.
 
-    Every ``.tsv`` file, or folder of part files, becomes ``out_dir/<stem>.json``; of
+    Every ``.tsv`` file, or folder of part files, becomes ``out_dir/<stem>.json``, a folder
+    of gzip files, since field names in every line make plain ones twice as large as the text; of
     the catalogue only the first listing of each film in the analysis period is kept.
     Views are named by the stem without ``movie_``, and two files for one view fail.
     Returns per registered table and column its rows, filled and distinct values.
@@ -97,7 +98,7 @@ def import_table_directory(spark: SparkSession, folder: str, out_dir: str) -> Da
         df = read_delimited(spark, path, RAW_SCHEMAS.get(table))
         if table == "movies":
             df = filter_period(dedup_movies(df), "year", PERIOD_START, PERIOD_END)
-        write_jsonl(df, f"{out_dir}/{path.rsplit('/', 1)[-1].removesuffix('.tsv')}.json")
+        write_jsonl(df, f"{out_dir}/{path.rsplit('/', 1)[-1].removesuffix('.tsv')}.json", compression="gzip")
 
     run_concurrently([lambda t=t, p=p: convert(t, p) for t, p in sources.items()])
     tables = register_directory(spark, out_dir, ".json", RAW_SCHEMAS)

@@ -74,10 +74,10 @@ def _parse_records(spark: SparkSession, path: str, schema: T.StructType | str, s
     return parsed.select("r.*")
 
 
-def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """One JSON object per line, NULL fields kept, timestamps in UTC ISO-8601."""
+def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
+    """One JSON object per line, NULL fields kept, timestamps in UTC ISO-8601; ``compression`` may be gzip."""
     (df.write.mode(mode).option("ignoreNullFields", "false").option("timestampFormat", ISO_TIMESTAMP)
-     .option("timeZone", "UTC").option("encoding", "UTF-8").json(path))
+     .option("timeZone", "UTC").option("encoding", "UTF-8").option("compression", compression).json(path))
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -189,3 +190,13 @@ def test_jobs_share_the_lasting_cache(spark, data_root, scratch):
         assert lookups.refresh_title_scores(spark, d).where("source = 'lookup' AND imdbRating = 71").count() >= len(before)
     finally:
         spark.conf.unset(lookups.CACHE_SETTING)
+
+
+def test_imported_tables_take_less_room_than_their_text(spark, scratch):
+    from scorelens.plans.ingest import import_table_directory
+    rows = spark.range(20_000).selectExpr("id % 700 AS userID", "id AS movieID", "double(1 + id % 5) AS rating", "timestamp_seconds(id * 7919) AS rated_at")
+    write_tsv(rows, f"{scratch}/text/user_ratings.tsv")
+    fields = {r.field: tuple(r)[2:] for r in import_table_directory(spark, f"{scratch}/text", f"{scratch}/json").collect()}
+    assert fields == {"userID": (20_000, 20_000, 700), "movieID": (20_000, 20_000, 20_000), "rating": (20_000, 20_000, 5), "rated_at": (20_000, 20_000, 20_000)}
+    text, json = (sum(p.stat().st_size for p in Path(f"{scratch}/{name}").rglob("part-*")) for name in ("text", "json"))
+    assert json < text
