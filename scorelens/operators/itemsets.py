@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelens.operators.joins import join_in_parts
+from scorelens.session import shared_dir
 
 
 def frequent_sets(items: DataFrame, group: str, item: str, hit: str, least: int, largest: int = 3) -> DataFrame:
@@ -46,11 +47,14 @@ def similar_sets(items: DataFrame, group: str, item: str, percent: int, least: i
     left out. Sets that are this similar share one of their rarest items, so only
     groups that meet there, and whose sizes allow it, are compared in full.
     """
+    shared_dir(items.sparkSession)
     rows = items.select(F.col(group).alias("group"), F.col(item).alias("item")).where("group IS NOT NULL AND item IS NOT NULL").distinct()
-    counts = rows.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    sets = rows.join(counts, "item").groupBy("group").agg(F.array_sort(F.collect_list(F.struct("n", "item"))).alias("_items")).where(F.size("_items") >= least)
+    # Whole sets travel with each of their rarest items, so items get short numbers, which are stored to stay the same.
+    counts = rows.groupBy("item").agg(F.count(F.lit(1)).alias("n")).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    sets = rows.join(counts, "item").groupBy("group").agg(F.array_sort(F.collect_list(F.struct("n", "number"))).alias("_items")).where(F.size("_items") >= least)
     rarest = F.slice("_items", F.lit(1), F.expr(f"int(size(_items) * {100 - percent} div 100 + 1)"))
-    keyed = sets.select("group", F.col("_items.item").alias("items"), F.explode(F.filter(rarest, lambda i: i["n"] > 1)).alias("_rare")).select("_rare.item", "group", "items")
+    stored = sets.select("group", F.col("_items.number").alias("items"), F.filter(rarest, lambda i: i["n"] > 1)["number"].alias("_rarest")).checkpoint()
+    keyed = stored.select(F.explode("_rarest").alias("item"), "group", "items")
     met = join_in_parts(keyed, keyed.select("item", F.col("group").alias("other"), F.col("items").alias("others")), "item").where(
         f"group < other AND 100 * least(size(items), size(others)) >= {percent} * greatest(size(items), size(others))")
     shared = met.withColumn("shared", F.size(F.array_intersect("items", "others")).cast("long")).withColumn("united", F.expr("size(items) + size(others) - shared"))

@@ -43,3 +43,13 @@ def test_merging_copies_no_ids_to_every_task(spark, sf_small, scratch, monkeypat
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: plans.append(self._df._jdf.queryExecution().executedPlan().toString()) or write(self, path))
     merge_listings_into(spark, sf_small, f"{scratch}/merged")
     assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastExchange" in p for p in plans)
+
+
+def test_sets_are_compared_by_short_numbers(spark, monkeypatch):
+    """Whole sets are shuffled with each of their rarest items, which long names make many times larger."""
+    from scorelens.operators import itemsets
+    met, join = [], itemsets.join_in_parts
+    monkeypatch.setattr(itemsets, "join_in_parts", lambda left, right, key: met.extend((left, right)) or join(left, right, key))
+    rows = [(g, f"a very long name of item {i}") for g in (1, 2) for i in range(5)]
+    assert [tuple(r) for r in similar_sets(spark.createDataFrame(rows, "g int, item string"), "g", "item", 80).collect()] == [(1, 2, 5, 5)]
+    assert met and not any("string" in side.schema.simpleString() for side in met)
